@@ -1,0 +1,24 @@
+"""Join helpers whose strategy depends on a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is copied to every task. Above it the join is
+# left to a shuffle join, where AQE splits skewed partitions.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large side
+    costs no more than reading that many rows. A larger side is returned
+    unmarked and joins by shuffle. Meant for stored tables and their filters;
+    a side computed by aggregates is left to AQE, which measures it at run
+    time instead of computing it twice.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
