@@ -9,6 +9,15 @@ MS_PER_DAY = 86_400_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
+def _floor_div(x: Column, d: int) -> Column:
+    """Exact floor division of a long by a positive constant.
+
+    ``x - pmod(x, d)`` is an exact multiple of ``d``, so the quotient is exact
+    even where a floating-point ``floor(x / d)`` would round across a boundary.
+    """
+    return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
+
+
 def epoch_ms_to_timestamp(ms: str | Column) -> Column:
     ms = F.col(ms) if isinstance(ms, str) else ms
     return F.timestamp_millis(ms)
@@ -21,10 +30,10 @@ def epoch_ms_to_day(ms: str | Column) -> Column:
     whatever the session time zone.
     """
     ms = F.col(ms) if isinstance(ms, str) else ms
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(_floor_div(ms, MS_PER_DAY).cast("int"))
 
 
 def hour_index(ts: str | Column) -> Column:
     """Whole UTC hours since the epoch of a timestamp; numbers replay batches."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("long")
+    return _floor_div(F.unix_micros(ts), MICROS_PER_HOUR)

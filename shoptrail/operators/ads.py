@@ -37,7 +37,7 @@ def _fields() -> Column:
 
 def _epoch_ms() -> Column:
     first = F.get(_fields(), 0)
-    return F.when(first.rlike("^[0-9]+$"), first.try_cast("bigint"))
+    return F.when(first.rlike(r"^[0-9]+\z"), first.try_cast("bigint"))
 
 
 def _has_epoch() -> Column:
@@ -120,7 +120,7 @@ def composite_keys(clicks: DataFrame) -> DataFrame:
 def anti_join_blacklist(clicks: DataFrame, blocked: DataFrame) -> DataFrame:
     """Clicks of users not on ``blocked`` (exact text match on ``user_id``)."""
     users = checked_broadcast(blocked.select("user_id").distinct())
-    return clicks.join(users, "user_id", "left_anti")
+    return clicks.join(users, "user_id", "left_anti").select(*clicks.columns)
 
 
 def with_hourly_batches(records: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def with_hourly_batches(records: DataFrame) -> DataFrame:
 
 
 def replay_counters(clicks: DataFrame, blocked: DataFrame,
-                    threshold: int = BLOCK_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+                    threshold: int = BLOCK_THRESHOLD) -> DataFrame:
     """The blacklist job over batched clicks, in closed form.
 
     ``clicks`` carries a ``batch_id``. Until a user is blocked every click of
@@ -137,38 +137,52 @@ def replay_counters(clicks: DataFrame, blocked: DataFrame,
     is blocked after the first batch ``B`` in which a running total reaches
     the threshold, and exactly the batches up to ``B`` are admitted. This
     needs one aggregate per (user, day, ad, batch), a running sum over each
-    key's few batch rows, and a minimum per user; no batch loop.
+    key's few batch rows and a minimum per user -- no loop over batches.
+
+    Returns the counters each batch changed, with their totals after it
+    (``batch_id``, ``user_id``, ``day``, ``ad_id``, ``click_count``) and the
+    user's ``blocked_batch`` (null if never blocked). Users on ``blocked``
+    are dropped from the start.
 
-    Returns ``(changed, blocked_at)``: per batch the counters it changed with
-    their totals after it, and per newly blocked user the batch that blocked
-    them. Users on ``blocked`` are dropped from the start.
+    Only aggregated rows are shuffled by user, once: that partitioning also
+    clusters each (user, day, ad), so both windows run without another
+    exchange, and a heavy user costs one row per (day, ad, batch), not per
+    click.
     """
     live = anti_join_blacklist(clicks, blocked)
     per_batch = (live.groupBy(*COUNTER_KEY, "batch_id")
-                 .agg(F.count(F.lit(1)).alias("batch_clicks")))
-    w = (Window.partitionBy(*COUNTER_KEY).orderBy("batch_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = per_batch.withColumn("click_count", F.sum("batch_clicks").over(w))
-    blocked_at = (running.where(F.col("click_count") >= F.lit(threshold))
-                  .groupBy("user_id").agg(F.min("batch_id").alias("blocked_batch")))
-    # blocked_at is derived, so its size is only known at run time: AQE turns
-    # this into a broadcast join once the aggregate is measured small.
-    changed = (running.join(blocked_at, "user_id", "left")
-               .where(F.col("blocked_batch").isNull()
-                      | (F.col("batch_id") <= F.col("blocked_batch")))
-               .select("batch_id", *COUNTER_KEY, "click_count"))
-    return changed, blocked_at
+                 .agg(F.count(F.lit(1)).alias("batch_clicks"))
+                 .repartition("user_id"))
+    key_w = (Window.partitionBy(*COUNTER_KEY).orderBy("batch_id")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    user_w = Window.partitionBy("user_id")
+    running = per_batch.withColumn("click_count", F.sum("batch_clicks").over(key_w))
+    flagged = running.withColumn("blocked_batch", F.min(
+        F.when(F.col("click_count") >= F.lit(threshold), F.col("batch_id"))).over(user_w))
+    return (flagged.where(F.col("blocked_batch").isNull()
+                          | (F.col("batch_id") <= F.col("blocked_batch")))
+            .select("batch_id", *COUNTER_KEY, "click_count", "blocked_batch"))
+
+
+def blocked_after(changed: DataFrame) -> DataFrame:
+    """Per newly blocked user the batch after which they are blocked."""
+    return (changed.where(F.col("blocked_batch").isNotNull())
+            .select("user_id", "blocked_batch").distinct())
 
 
 def admitted_clicks(clicks: DataFrame, blocked: DataFrame,
                     threshold: int = BLOCK_THRESHOLD) -> DataFrame:
-    """The clicks the blacklist job lets through, for batched ``clicks``."""
-    _, blocked_at = replay_counters(clicks, blocked, threshold)
+    """The clicks the blacklist job lets through, for batched ``clicks``.
+
+    The list of newly blocked users is derived, so its size is only known at
+    run time; AQE turns the join into a broadcast once it is measured small.
+    """
+    blocked_at = blocked_after(replay_counters(clicks, blocked, threshold))
     live = anti_join_blacklist(clicks, blocked)
     return (live.join(blocked_at, "user_id", "left")
             .where(F.col("blocked_batch").isNull()
                    | (F.col("batch_id") <= F.col("blocked_batch")))
-            .drop("blocked_batch"))
+            .select(*live.columns))
 
 
 def latest_counters(changed: DataFrame) -> DataFrame:
