@@ -23,9 +23,14 @@ from shoptrail.functions import composite_key, epoch_ms_to_day, epoch_ms_to_time
 from shoptrail.operators.joins import checked_broadcast
 
 BLOCK_THRESHOLD = 100
-# Largest epoch millisecond that still makes a valid timestamp (year 9999);
-# a longer digit string is a reject rather than an overflow.
-MAX_EPOCH_MS = 253_402_300_799_999
+# An accepted value: 1 to 15 digits, three more fields of any text, and a
+# non-empty fifth field ending the value or followed by a comma. One anchored
+# pattern decides acceptance in a single pass over the text; ``[^,]`` never
+# crosses a field, so matching is linear. More than 15 digits would be past
+# year 33000 and is a reject rather than a timestamp overflow.
+ACCEPT_PATTERN = r"^[0-9]{1,15},[^,]*,[^,]*,[^,]*,[^,]+(,|\z)"
+# A value whose first field is an epoch in milliseconds.
+EPOCH_PATTERN = r"^[0-9]{1,15}(,|\z)"
 CLICK_COLUMNS = ["partition", "offset", "click_time", "day", "area", "city_name",
                  "user_id", "ad_id"]
 COUNTER_KEY = ["user_id", "day", "ad_id"]
@@ -35,42 +40,44 @@ def _fields() -> Column:
     return F.split(F.col("value"), ",", -1)
 
 
-def _epoch_ms() -> Column:
-    first = F.get(_fields(), 0)
-    return F.when(first.rlike(r"^[0-9]+\z"), first.try_cast("bigint"))
+def is_well_formed() -> Column:
+    """True for an accepted record, false for a reject (never null)."""
+    return F.coalesce(F.col("value").rlike(ACCEPT_PATTERN), F.lit(False))
 
 
 def _has_epoch() -> Column:
-    ms = _epoch_ms()
-    return F.coalesce(ms.isNotNull() & (ms <= F.lit(MAX_EPOCH_MS)), F.lit(False))
-
+    return F.coalesce(F.col("value").rlike(EPOCH_PATTERN), F.lit(False))
 
-def is_well_formed() -> Column:
-    """True for an accepted record, false for a reject (never null)."""
-    parts = _fields()
-    return F.coalesce(
-        _has_epoch() & (F.size(parts) >= 5) & (F.get(parts, 4) != F.lit("")), F.lit(False))
 
-
-def parse_ad_records(records: DataFrame) -> DataFrame:
-    """Records with the parsed click fields and an ``accepted`` flag."""
+def _click_fields(ms: Column) -> list[Column]:
     parts = _fields()
-    ms = _epoch_ms()
-    return records.select(
-        "*",
-        is_well_formed().alias("accepted"),
+    return [
         epoch_ms_to_timestamp(ms).alias("click_time"),
         epoch_ms_to_day(ms).alias("day"),
         F.get(parts, 1).alias("area"),
         F.get(parts, 2).alias("city_name"),
         F.get(parts, 3).alias("user_id"),
         F.get(parts, 4).alias("ad_id"),
-    )
+    ]
+
+
+def _epoch_ms() -> Column:
+    return F.get(_fields(), 0).cast("bigint")
+
+
+def parse_ad_records(records: DataFrame) -> DataFrame:
+    """Records with the parsed click fields and an ``accepted`` flag.
+
+    The click fields are meaningful only where ``accepted`` holds.
+    """
+    ok = is_well_formed()
+    return records.select("*", ok.alias("accepted"), *_click_fields(F.when(ok, _epoch_ms())))
 
 
 def parse_ad_clicks(records: DataFrame) -> DataFrame:
     """Accepted records as typed clicks, one row per record, repeats included."""
-    return parse_ad_records(records).where("accepted").select(*CLICK_COLUMNS)
+    return (records.where(is_well_formed())
+            .select("partition", "offset", *_click_fields(_epoch_ms())))
 
 
 def ad_click_rejects(records: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def ad_blacklist_stream(spark: SparkSession, folder: str,
 AD_BLACKLIST_STREAM_SQL = """WITH r AS (SELECT string_split(value, ',') AS f FROM ads_log),
 clicks AS (SELECT f[4] AS user_id, CAST(epoch_ms(TRY_CAST(f[1] AS BIGINT)) AS DATE) AS day,
                   f[5] AS ad_id
-           FROM r WHERE regexp_full_match(f[1], '[0-9]+') AND len(f) >= 5 AND f[5] <> '')
+           FROM r WHERE regexp_full_match(f[1], '[0-9]{1,15}') AND len(f) >= 5 AND f[5] <> '')
 SELECT user_id FROM blocked_users
 UNION
 SELECT user_id FROM clicks GROUP BY user_id, day, ad_id HAVING count(*) >= 100"""

@@ -16,6 +16,7 @@ state tables (:mod:`shoptrail.sources.state_tables`) under its batch id.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,7 +38,12 @@ _COLUMNS = ["kind", "user_id", "day", "ad_id", "click_count"]
 
 
 def _count_and_block(threshold: int):
-    """The per-user state update, for one batch of that user's clicks."""
+    """The per-user state update, for one batch of that user's clicks.
+
+    Most users bring a handful of clicks per batch, so the counting is plain
+    Python over the Arrow-delivered columns; per-group pandas machinery would
+    cost more than the work itself.
+    """
 
     def update(key: tuple, batches: Iterator[pd.DataFrame],
                state: GroupState) -> Iterator[pd.DataFrame]:
@@ -47,23 +53,28 @@ def _count_and_block(threshold: int):
             for _ in batches:
                 pass
             return
+        batch_counts: Counter = Counter()
+        for chunk in batches:
+            batch_counts.update(zip(chunk["day"].tolist(), chunk["ad_id"].tolist()))
         totals = {(day, ad): n for day, ad, n in json.loads(stored)}
-        clicks = pd.concat(list(batches), ignore_index=True)
-        rows = []
+        out = {c: [] for c in _COLUMNS}
         crossing = None
-        for (day, ad), n in clicks.groupby(["day", "ad_id"], sort=True).size().items():
-            total = totals.get((day.isoformat(), ad), 0) + int(n)
-            totals[(day.isoformat(), ad)] = total
-            rows.append((KIND_COUNTER, user_id, day, ad, total))
+        for (day, ad), n in sorted(batch_counts.items()):
+            key_text = (day.isoformat(), ad)
+            total = totals.get(key_text, 0) + n
+            totals[key_text] = total
+            for c, v in zip(_COLUMNS, (KIND_COUNTER, user_id, day, ad, total)):
+                out[c].append(v)
             if crossing is None and total >= threshold:
                 crossing = (KIND_BLOCK, user_id, day, ad, total)
         if crossing is not None:
-            rows.append(crossing)
+            for c, v in zip(_COLUMNS, crossing):
+                out[c].append(v)
             # A blocked user's counters never change again; keep only the flag.
             state.update((True, "[]"))
         else:
             state.update((False, json.dumps([[d, a, n] for (d, a), n in totals.items()])))
-        yield pd.DataFrame(rows, columns=_COLUMNS)
+        yield pd.DataFrame(out)
 
     return update
 
