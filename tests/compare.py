@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 import os
 from collections import Counter
@@ -66,3 +68,11 @@ def assert_same(df, con, sql: str, columns: list[str] | None = None) -> int:
         raise AssertionError(f"{sum(got.values())} vs {sum(want.values())} rows; "
                              f"only in Spark: {extra}; only in SQL: {missing}")
     return sum(got.values())
+
+
+def plan_text(df) -> str:
+    """The physical plan of ``df`` as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
