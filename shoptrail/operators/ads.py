@@ -126,7 +126,7 @@ def composite_keys(clicks: DataFrame) -> DataFrame:
 
 def anti_join_blacklist(clicks: DataFrame, blocked: DataFrame) -> DataFrame:
     """Clicks of users not on ``blocked`` (exact text match on ``user_id``)."""
-    users = checked_broadcast(blocked.select("user_id").distinct())
+    users = checked_broadcast(blocked.select("user_id"))
     return clicks.join(users, "user_id", "left_anti").select(*clicks.columns)
 
 

@@ -87,7 +87,7 @@ def blacklist_updates(records: DataFrame, starting_blacklist: DataFrame,
     the three columns the rule needs reach the Python worker.
     """
     clicks = parse_ad_clicks(records).select("user_id", "day", "ad_id")
-    known = checked_broadcast(starting_blacklist.select("user_id").distinct())
+    known = checked_broadcast(starting_blacklist.select("user_id"))
     live = clicks.join(known, "user_id", "left_anti")
     return live.groupBy("user_id").applyInPandasWithState(
         _count_and_block(threshold), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
