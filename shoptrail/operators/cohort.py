@@ -65,7 +65,10 @@ def join_users(actions: DataFrame, users: DataFrame) -> DataFrame:
     shuffle on the id and AQE splits a hot user's partition.
     """
     keys = checked_broadcast(users.select(F.col("user_id").alias("_uid")))
-    return actions.join(keys, user_key(actions["user_id"]) == keys["_uid"], "left_semi")
+    # Ids that are not numbers can never match; dropping them first keeps a
+    # mass of anonymous rows from hashing into one shuffle partition.
+    known = actions.where(user_key(actions["user_id"]).isNotNull())
+    return known.join(keys, user_key(known["user_id"]) == keys["_uid"], "left_semi")
 
 
 def cohort_actions(actions: DataFrame, users: DataFrame, start_date: str | None = None,

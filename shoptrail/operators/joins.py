@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it holds at most ``max_rows`` rows.
+def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``max_rows`` rows
+    (default :data:`BROADCAST_MAX_ROWS`).
 
-    The count stops after ``max_rows + 1`` rows, so checking a large side
+    The count stops after ``bound + 1`` rows, so checking a large side
     costs no more than reading that many rows. A larger side is returned
     unmarked and joins by shuffle. Meant for stored tables and their filters;
     a side computed by aggregates is left to AQE, which measures it at run
     time instead of computing it twice.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    if df.limit(bound + 1).count() <= bound:
         return F.broadcast(df)
     return df

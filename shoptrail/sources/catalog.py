@@ -23,8 +23,12 @@ def overwrite_table(df: DataFrame, database: str, table: str,
 
     Earlier contents are replaced, not appended to, so a rerun leaves the
     same rows. ``partition_by`` columns become directories, which later
-    filters on them prune.
+    filters on them prune. Rows are first rebalanced on those columns, so a
+    directory gets a few files instead of one per writing task, and AQE
+    splits a directory that holds a large share of the rows.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -24,7 +24,10 @@ def test_batch_plans_stay_in_the_jvm(spark, job):
 
 def test_cohort_filter_reaches_the_scan(spark):
     plan = plan_text(actions.cohort_actions(spark, data_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2026-03-03)" in plan
+    pushed = [line for line in plan.splitlines() if "user_visit_action" in line][0]
+    pushed = pushed[pushed.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(date,2026-03-03)" in pushed
+    assert "LessThanOrEqual(date,2026-03-27)" in pushed
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
@@ -60,3 +63,30 @@ def test_results_survive_repartitioning(spark):
     jumps = funnel.page_jump_counts(t.actions).collect()
     visits = {r.page_id: r.visits for r in funnel.page_visit_counts(t.actions).collect()}
     assert all(r.jumps <= visits[r.page_id] for r in jumps)
+
+
+def test_shuffle_joins_beyond_the_broadcast_bound(spark, monkeypatch):
+    """With every side over the bound and no runtime broadcast, the jobs take
+    shuffle joins and give the same rows."""
+    from shoptrail.operators import joins
+    from tests.compare import assert_same, duck
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    folder = data_dir("odd")
+    con = duck(folder)
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = actions.cohort_actions(spark, folder)
+        assert "SortMergeJoin" in plan_text(df)
+        assert_same(df, con, actions.COHORT_ACTIONS_SQL)
+        assert_same(actions.area_product_top3(spark, folder), con, actions.AREA_PRODUCT_TOP3_SQL)
+        assert_same(ads.anti_join_blacklist(spark, folder), con, ads.ANTI_JOIN_BLACKLIST_SQL)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
