@@ -70,9 +70,9 @@ def assert_same(df, con, sql: str, columns: list[str] | None = None) -> int:
     return sum(got.values())
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str | None = None) -> str:
     """The physical plan of ``df`` as ``explain()`` prints it."""
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain(mode=mode) if mode else df.explain()
     return out.getvalue()

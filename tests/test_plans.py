@@ -23,9 +23,9 @@ def test_batch_plans_stay_in_the_jvm(spark, job):
 
 
 def test_cohort_filter_reaches_the_scan(spark):
-    plan = plan_text(actions.cohort_actions(spark, data_dir("sf0.001")))
-    pushed = [line for line in plan.splitlines() if "user_visit_action" in line][0]
-    pushed = pushed[pushed.index("PushedFilters"):]
+    plan = plan_text(actions.cohort_actions(spark, data_dir("sf0.001")), "formatted")
+    pushed = [line for line in plan.splitlines()
+              if line.startswith("PushedFilters") and "date" in line][0]
     assert "GreaterThanOrEqual(date,2026-03-03)" in pushed
     assert "LessThanOrEqual(date,2026-03-27)" in pushed
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
