@@ -83,6 +83,17 @@ remarks AS (
 ) + """) AS remark
   FROM grp)"""
 
+# --- input binding -------------------------------------------------------------
+
+
+def conform_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """The action log bound by column name to its fixed schema."""
+    from shoptrail.schema import conform_actions as conform
+    return conform(spark.read.parquet(f"{folder.rstrip('/')}/user_visit_action.parquet"))
+
+
+CONFORM_ACTIONS_SQL = "SELECT * FROM user_visit_action"
+
 # --- cohort ------------------------------------------------------------------
 
 
@@ -96,6 +107,21 @@ def cohort_actions(spark: SparkSession, folder: str, params: ReportParams = MARC
 COHORT_ACTIONS_SQL = f"WITH {_COHORT_CTE} SELECT * FROM cohort"
 
 
+def shared_cohort(spark: SparkSession, folder: str, params: ReportParams = MARCH_2026) -> DataFrame:
+    """The cohort materialised once in the shared folder and read back.
+
+    Several reports over one cohort read this copy instead of recomputing the
+    join, and its lineage is cut: a lost executor costs a re-read.
+    """
+    from shoptrail.session import run_dir
+    path = run_dir(spark, "cohort")
+    cohort_actions(spark, folder, params).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+SHARED_COHORT_SQL = COHORT_ACTIONS_SQL
+
+
 def filter_date_range(spark: SparkSession, folder: str, params: ReportParams = MARCH_2026) -> DataFrame:
     return coh.filter_date_range(Tables(spark, folder).actions, params.start_date, params.end_date)
 

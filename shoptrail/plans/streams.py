@@ -27,6 +27,23 @@ def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
     return ad_record_stream(spark, folder=folder, file_glob=TOPIC_FILE)
 
 
+def ad_stream_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records as the stream source delivers them, landed in a table.
+
+    A Parquet file sink with a checkpoint: each record is written exactly
+    once however often the landing job restarts.
+    """
+    root = run_dir(spark, "ad-records")
+    query = (_topic_stream(spark, folder).writeStream.format("parquet")
+             .option("path", f"{root}/records").option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(**AVAILABLE_NOW).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/records")
+
+
+AD_STREAM_SOURCE_SQL = "SELECT * FROM ads_log"
+
+
 def ad_blacklist_stream(spark: SparkSession, folder: str,
                         params: ReportParams = MARCH_2026) -> DataFrame:
     """The final blacklist after the stream job has read the whole topic."""

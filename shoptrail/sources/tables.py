@@ -54,6 +54,12 @@ class Tables:
             return parquet_table(self.spark, self.folder, name)
         raise ValueError("Tables needs a folder or a database")
 
+    def register_views(self, names=tuple(SCHEMAS)) -> list[str]:
+        """Name each input table as a temporary view of the session, for SQL."""
+        for name in names:
+            self[name].createOrReplaceTempView(name)
+        return list(names)
+
     @property
     def actions(self) -> DataFrame:
         return self["user_visit_action"]
