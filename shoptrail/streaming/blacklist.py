@@ -15,6 +15,7 @@ state tables (:mod:`shoptrail.sources.state_tables`) under its batch id.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter
 from collections.abc import Iterator
@@ -37,12 +38,16 @@ STATE_SCHEMA = "blocked boolean, counters string"
 _COLUMNS = ["kind", "user_id", "day", "ad_id", "click_count"]
 
 
-def _count_and_block(threshold: int):
+def _count_and_block(threshold: int, retention_days: int | None = None):
     """The per-user state update, for one batch of that user's clicks.
 
     Most users bring a handful of clicks per batch, so the counting is plain
     Python over the Arrow-delivered columns; per-group pandas machinery would
     cost more than the work itself.
+
+    With ``retention_days`` the state keeps only counters of days within that
+    many days of the latest day the user was seen on; clicks for older days
+    are ignored. The blocked flag is never dropped.
     """
 
     def update(key: tuple, batches: Iterator[pd.DataFrame],
@@ -57,6 +62,13 @@ def _count_and_block(threshold: int):
         for chunk in batches:
             batch_counts.update(zip(chunk["day"].tolist(), chunk["ad_id"].tolist()))
         totals = {(day, ad): n for day, ad, n in json.loads(stored)}
+        if retention_days is not None:
+            latest = max([d.isoformat() for d, _ in batch_counts] + [d for d, _ in totals])
+            horizon = (dt.date.fromisoformat(latest)
+                       - dt.timedelta(days=retention_days)).isoformat()
+            totals = {k: n for k, n in totals.items() if k[0] >= horizon}
+            batch_counts = Counter({k: n for k, n in batch_counts.items()
+                                    if k[0].isoformat() >= horizon})
         out = {c: [] for c in _COLUMNS}
         crossing = None
         for (day, ad), n in sorted(batch_counts.items()):
@@ -80,7 +92,8 @@ def _count_and_block(threshold: int):
 
 
 def blacklist_updates(records: DataFrame, starting_blacklist: DataFrame,
-                      threshold: int = BLOCK_THRESHOLD) -> DataFrame:
+                      threshold: int = BLOCK_THRESHOLD,
+                      retention_days: int | None = None) -> DataFrame:
     """Per batch: changed counters (``kind='counter'``) and new blocks (``'block'``).
 
     ``records`` is the (streaming) topic; malformed records are dropped. Only
@@ -90,7 +103,7 @@ def blacklist_updates(records: DataFrame, starting_blacklist: DataFrame,
     known = checked_broadcast(starting_blacklist.select("user_id"))
     live = clicks.join(known, "user_id", "left_anti")
     return live.groupBy("user_id").applyInPandasWithState(
-        _count_and_block(threshold), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+        _count_and_block(threshold, retention_days), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
 
 
@@ -110,13 +123,14 @@ def publish_batch(root: str):
 
 def start_blacklist_job(spark: SparkSession, records: DataFrame, starting_blacklist: DataFrame,
                         root: str, checkpoint: str, threshold: int = BLOCK_THRESHOLD,
-                        trigger: dict | None = None,
-                        query_name: str | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, query_name: str | None = None,
+                        retention_days: int | None = None) -> StreamingQuery:
     """Start the job; state tables go under ``root``, offsets and state under
-    ``checkpoint``. The default trigger runs a batch every two seconds."""
+    ``checkpoint``. The default trigger runs a batch every two seconds.
+    Counters never expire unless ``retention_days`` is given."""
     st.create_state_tables(spark, root)
     st.write_blacklist(starting_blacklist, root, st.START_BATCH, batch_id=st.START_BATCH)
-    writer = (blacklist_updates(records, starting_blacklist, threshold).writeStream
+    writer = (blacklist_updates(records, starting_blacklist, threshold, retention_days).writeStream
               .foreachBatch(publish_batch(root))
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or CONTINUOUS)))

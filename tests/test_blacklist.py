@@ -159,3 +159,31 @@ def test_replay_counters_never_ship_raw_clicks_per_user(spark):
     assert plan.count("REPARTITION_BY_COL") == 1
     assert not re.search(r"hashpartitioning\(user_id#\d+, day#\d+, ad_id#\d+, \d+\)", plan)
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_retention_drops_old_days_but_keeps_blocks(spark):
+    day = int(START.timestamp() * 1000)
+    ms_per_day = 86_400_000
+    # Made-up clicks: u1 is blocked on day 0; u2 clicks on day 0, then on day 5.
+    rows = [("ads_log", 0, i, START, f"{day},E,A,u1,1") for i in range(3)]
+    rows += [("ads_log", 0, 10, START, f"{day},E,A,u2,1")]
+    late = START + dt.timedelta(hours=1)
+    rows += [("ads_log", 0, 20, late, f"{day + 5 * ms_per_day},E,A,u2,1"),
+             ("ads_log", 0, 21, late, f"{day},E,A,u2,1"),
+             ("ads_log", 0, 22, late, f"{day},E,A,u1,2")]
+    work = tempfile.mkdtemp(prefix="retention-test-")
+    source, root = os.path.join(work, "topic"), os.path.join(work, "state")
+    os.makedirs(source)
+    _write_hour_files(source, rows, [0, 1])
+    bl = spark.createDataFrame([], "user_id string")
+    q = start_blacklist_job(spark, ad_record_stream(spark, folder=source, max_files_per_trigger=1),
+                            bl, root, os.path.join(work, "ck"), THRESHOLD, trigger=AVAILABLE_NOW,
+                            retention_days=2)
+    q.awaitTermination()
+    got = {(r.user_id, r.day.isoformat(), r.ad_id): r.click_count
+           for r in st.read_counters(spark, root).collect()}
+    # u2's day-0 counter is published from batch 0 only: after day 5 arrived,
+    # the late day-0 click falls outside the horizon and is ignored.
+    assert got == {("u1", "2026-03-01", "1"): 3, ("u2", "2026-03-01", "1"): 1,
+                   ("u2", "2026-03-06", "1"): 1}
+    assert {r.user_id for r in st.read_blacklist(spark, root).collect()} == {"u1"}
