@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from shoptrail.functions import composite_key, epoch_ms_to_day, format_percent, split_id_list
 from shoptrail.operators import ads, categories, funnel, regions
