@@ -1,4 +1,7 @@
-"""Small hand-built inputs whose expected rows are worked out by hand."""
+"""Small hand-built inputs whose expected rows are worked out by hand.
+
+Every row here is made up for the tests.
+"""
 
 import datetime as dt
 
