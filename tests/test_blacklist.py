@@ -26,15 +26,19 @@ THRESHOLD = 3
 START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
-def _records(seed=7, n=160, hours=6):
-    """Made-up topic records: a few users, days and ads, some malformed."""
+def _records(seed=7, n=160, hours=6, hot=0.0):
+    """Made-up topic records: a few users, days and ads, some malformed.
+
+    ``hot`` is the share of clicks that go to one user, ``u0``.
+    """
     rnd = random.Random(seed)
     rows = []
     for offset in range(n):
         hour = rnd.randrange(hours)
         ts = START + dt.timedelta(hours=hour, seconds=rnd.randrange(3600))
         day_ms = int((START + dt.timedelta(days=rnd.randrange(2))).timestamp() * 1000)
-        user, ad = f"u{rnd.randrange(5)}", str(rnd.randrange(3))
+        user = "u0" if rnd.random() < hot else f"u{rnd.randrange(5)}"
+        ad = str(rnd.randrange(3))
         value = f"{day_ms + rnd.randrange(1000)},East,Anan,{user},{ad}"
         if rnd.random() < 0.05:
             value = value.rsplit(",", 1)[0] + ","
@@ -74,8 +78,8 @@ def _batched_clicks(recs):
 
 
 def test_closed_form_matches_sequential_model(spark):
-    for seed in range(4):
-        rows = _records(seed)
+    for seed, hot in [(0, 0.0), (1, 0.0), (2, 0.0), (3, 0.0), (4, 0.35), (5, 0.6)]:
+        rows = _records(seed, hot=hot)
         blocked = ["u4"]
         admitted, counters, blacklist = _model(rows, blocked)
         recs = _spark_records(spark, rows)
