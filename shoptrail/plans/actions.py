@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.functions import split_id_list as split
 from shoptrail.operators import categories as cat
 from shoptrail.operators import cohort as coh
 from shoptrail.operators import funnel, regions
+from shoptrail.operators.cohort import AttributeFilter
 from shoptrail.plans.params import ATTRIBUTE_SEGMENT, MARCH_2026, ReportParams
+from shoptrail.schema import conform_actions as conform
+from shoptrail.session import run_dir
 from shoptrail.sources.tables import Tables
 
 # --- shared SQL fragments ----------------------------------------------------
@@ -88,7 +92,6 @@ remarks AS (
 
 def conform_actions(spark: SparkSession, folder: str) -> DataFrame:
     """The action log bound by column name to its fixed schema."""
-    from shoptrail.schema import conform_actions as conform
     return conform(spark.read.parquet(f"{folder.rstrip('/')}/user_visit_action.parquet"))
 
 
@@ -113,7 +116,6 @@ def shared_cohort(spark: SparkSession, folder: str, params: ReportParams = MARCH
     Several reports over one cohort read this copy instead of recomputing the
     join, and its lineage is cut: a lost executor costs a re-read.
     """
-    from shoptrail.session import run_dir
     path = run_dir(spark, "cohort")
     cohort_actions(spark, folder, params).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -146,9 +148,11 @@ JOIN_USERS_SQL = """SELECT * FROM user_visit_action
 WHERE TRY_CAST(user_id AS BIGINT) IN (SELECT user_id FROM user_info)"""
 
 
-def cohort_by_attributes(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_by_attributes(spark: SparkSession, folder: str,
+                         segment: AttributeFilter = ATTRIBUTE_SEGMENT) -> DataFrame:
+    """Actions of one user and action segment (profession, gender, city, category)."""
     t = Tables(spark, folder)
-    return coh.cohort_by_attributes(t.actions, t.users, ATTRIBUTE_SEGMENT)
+    return coh.cohort_by_attributes(t.actions, t.users, segment)
 
 
 COHORT_BY_ATTRIBUTES_SQL = """SELECT * FROM user_visit_action a
@@ -171,7 +175,6 @@ CLASSIFY_ACTION_SQL = f"SELECT *, {_ACTION_TYPE_SQL} AS action_type FROM user_vi
 
 
 def split_id_list(spark: SparkSession, folder: str) -> DataFrame:
-    from shoptrail.functions import split_id_list as split
     a = Tables(spark, folder).actions
     return a.select("session_id", "action_time",
                     *[split(c).alias(c) for c in ("order_category_ids", "order_product_ids",
