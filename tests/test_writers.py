@@ -120,8 +120,18 @@ def test_ingest_table_is_partitioned_by_day(spark):
 
 
 def test_report_run_writes_every_report(spark):
-    got = {r.report: r.rows for r in reports.report_run(spark, data_dir("sf0.001"),
+    from shoptrail.plans import actions
+    from tests.compare import rows_of_spark
+
+    folder = data_dir("odd")
+    got = {r.report: r.rows for r in reports.report_run(spark, folder,
                                                          database="run_test").collect()}
-    assert set(got) == {reports.CATEGORY_TABLE, reports.SESSION_TABLE,
-                        reports.CONVERSION_TABLE, reports.AREA_TABLE}
-    assert got[reports.CATEGORY_TABLE] == 10
+    standalone = {reports.CATEGORY_TABLE: actions.category_top10,
+                  reports.SESSION_TABLE: actions.category_top_sessions,
+                  reports.CONVERSION_TABLE: actions.page_conversion,
+                  reports.AREA_TABLE: actions.area_product_top3}
+    assert set(got) == set(standalone)
+    for table, job in standalone.items():
+        written = catalog.read_table(spark, "run_test", table)
+        assert rows_of_spark(written) == rows_of_spark(job(spark, folder)), table
+        assert got[table] == written.count()
