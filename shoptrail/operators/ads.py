@@ -2,7 +2,7 @@
 
 A topic record's ``value`` is ``epoch_ms,area,city_name,user_id,ad_id``. It
 is accepted when, split on commas, it has at least five fields, the first is
-one or more decimal digits and the fifth is not empty; later fields are
+one to fifteen decimal digits and the fifth is not empty; later fields are
 ignored and nothing is trimmed. Every other record is a reject, so accepted
 and rejected records together are the whole topic, each once. All functions
 are plain projections, filters and aggregates, so they run unchanged on a
