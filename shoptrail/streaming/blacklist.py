@@ -86,7 +86,8 @@ def _count_and_block(threshold: int, retention_days: int | None = None):
             state.update((True, "[]"))
         else:
             state.update((False, json.dumps([[d, a, n] for (d, a), n in totals.items()])))
-        yield pd.DataFrame(out)
+        if out["kind"]:
+            yield pd.DataFrame(out)
 
     return update
 
