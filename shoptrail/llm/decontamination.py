@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from shoptrail.llm.columns import set_aside
 from shoptrail.llm.text_arrays import (
     fold, shingle_hashes, text_slices, word_bounds, word_hashes)
 
@@ -174,7 +175,5 @@ def with_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width:
 
 def without_leaks(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that contain no item, with the same columns."""
-    others = {name: f"column_{i}" for i, name in enumerate(docs.columns) if name != "text"}
-    plain = docs.withColumnsRenamed(others)
-    return (with_leaks(plain, items, **options).where("size(leaks) = 0").select(*plain.columns)
-            .withColumnsRenamed({new: old for old, new in others.items()}))
+    plain, restore = set_aside(docs, "text")
+    return restore(with_leaks(plain, items, **options).where("size(leaks) = 0"))

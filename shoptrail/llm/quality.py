@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoptrail.llm.columns import set_aside
 from shoptrail.llm.text_arrays import hashed_words, text_slices
 
 WORD_FEATURES = 1 << 15
@@ -229,3 +230,10 @@ def with_quality(docs: DataFrame, model: FactorisationMachine | None,
 
     schema = T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())])
     return docs.mapInArrow(score, schema)
+
+
+def good_documents(docs: DataFrame, model: FactorisationMachine | None, least: float = 0.7,
+                   metadata: Sequence[str] = ("n_chars",)) -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, with the same columns."""
+    plain, restore = set_aside(docs, "text", *metadata)
+    return restore(with_quality(plain, model, metadata).where(F.col("score") >= least))

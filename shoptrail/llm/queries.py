@@ -9,7 +9,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import decontamination, packing, quality, simhash, token_files
+from shoptrail.llm import (
+    chat, decontamination, fingerprints, licenses, packing, personal_data, quality, secret_scan,
+    simhash, token_files)
+from shoptrail.llm.spans import count_kind, spans_text
 from shoptrail.session import run_dir
 
 TOKENIZER = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
@@ -68,3 +71,44 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     places = packing.packed(_table(spark, folder, "documents"), _tokenizer(), end_id=0)
     return places.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
+
+
+def _digest(spans: str, kinds: tuple[str, ...]) -> list:
+    """Counts per kind, and a digest of the spans."""
+    return [*(count_kind(F.col(spans), kind).alias(f"n_{kind}") for kind in kinds),
+            F.sha2(spans_text(F.col(spans)), 256).alias("base_sha256")]
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: ``doc_id``, counts of the known forms,
+    ``base_sha256`` of their spans and ``spans``, all that were found."""
+    found = secret_scan.with_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *_digest("known_secrets", secret_scan.BASE_KINDS),
+                        spans_text(F.col("secrets")).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: ``doc_id``, counts per kind,
+    ``base_sha256`` of their spans, ``spans``, and ``scores`` in the same order."""
+    found = personal_data.with_personal_data(
+        _table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *_digest("known_data", personal_data.BASE_KINDS),
+                        spans_text(F.col("personal_data")).alias("spans"),
+                        F.col("personal_data.score").alias("scores"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, licences, licence_sentences`` for every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return licenses.with_licences(docs).select("doc_id", "licences", "licence_sentences")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how near an edited copy and the next
+    document are to it."""
+    return fingerprints.compared_fingerprints(_table(spark, folder, "documents"))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """``conv_id, n_turns, text`` of every conversation that begins no longer one."""
+    return chat.rendered_conversations(_table(spark, folder, "conversations"))

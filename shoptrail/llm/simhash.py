@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoptrail.llm.columns import set_aside
 from shoptrail.llm.links import component_roots
 from shoptrail.session import run_dir
 
@@ -174,12 +175,7 @@ def one_per_group(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataFra
     """The document with the smallest ``doc_id`` of each near-duplicate group,
     with the columns of ``docs``. Of repeated rows with that id one stays; a
     group without any id keeps one document."""
-    others = {f"column_{i}": name for i, name in enumerate(docs.columns)
-              if name not in ("doc_id", "text")}
-    plain = docs.select("doc_id", "text", *(F.col(f"`{name}`").alias(key)
-                                            for key, name in others.items()))
+    plain, restore = set_aside(docs, "doc_id", "text")
     groups = near_duplicate_groups(plain, width, max_bits)
-    keys = {name: key for key, name in others.items()}
-    return (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .dropDuplicates(["group"])
-            .select(*(F.col(keys.get(name, name)).alias(name) for name in docs.columns)))
+    return restore(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+                   .dropDuplicates(["group"]))
