@@ -141,7 +141,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     # Fingerprints are small but yield 64 rows each: a stated number of
     # partitions keeps them from being gathered into a few tasks first.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = (prints.select("simhash").repartition(tasks, "simhash").distinct()
+    variants = (prints.select("simhash").distinct().repartition(tasks, F.xxhash64("simhash"))
                 .select("simhash", F.explode(_variants(max_bits)).alias("variant")))
     buckets = (variants.groupBy("variant").agg(F.collect_list("simhash").alias("members"))
                .where(F.size("members") > 1).select("members"))
