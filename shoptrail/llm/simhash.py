@@ -79,9 +79,10 @@ def _variants(max_bits: int):
     """Column of all one-wildcard segment variants of ``simhash``."""
     keys = []
     for number, (first, width) in enumerate(_segments(max_bits)):
-        segment = F.shiftrightunsigned("simhash", first).bitwiseAND((1 << width) - 1)
+        segment = F.shiftrightunsigned("simhash", first)
         for bit in range(width):
-            kept = segment.bitwiseAND(((1 << width) - 1) ^ (1 << bit))
+            mask = ((1 << width) - 1) ^ (1 << bit)
+            kept = segment.bitwiseAND(F.lit(mask - (mask >> 63 << 64)))  # as a signed long
             keys.append(F.struct(F.lit(number * BITS + bit).cast("short").alias("wildcard"),
                                  kept.alias("segment")))
     return F.array(*keys)
