@@ -2,8 +2,9 @@
 
 A topic record's ``value`` is ``epoch_ms,area,city_name,user_id,ad_id``. It
 is accepted when, split on commas, it has at least five fields, the first is
-one to fifteen decimal digits and the fifth is not empty; later fields are
-ignored and nothing is trimmed. Every other record is a reject, so accepted
+one or more decimal digits and the fifth is not empty; later fields are
+ignored and nothing is trimmed. A time that no timestamp can hold leaves
+``click_time`` and ``day`` null. Every other record is a reject, so accepted
 and rejected records together are the whole topic, each once. All functions
 are plain projections, filters and aggregates, so they run unchanged on a
 batch table and on a streaming DataFrame.
@@ -23,14 +24,15 @@ from shoptrail.functions import composite_key, epoch_ms_to_day, epoch_ms_to_time
 from shoptrail.operators.joins import checked_broadcast
 
 BLOCK_THRESHOLD = 100
-# An accepted value: 1 to 15 digits, three more fields of any text, and a
-# non-empty fifth field ending the value or followed by a comma. One anchored
-# pattern decides acceptance in a single pass over the text; ``[^,]`` never
-# crosses a field, so matching is linear. More than 15 digits would be past
-# year 33000 and is a reject rather than a timestamp overflow.
-ACCEPT_PATTERN = r"^[0-9]{1,15},[^,]*,[^,]*,[^,]*,[^,]+(,|\z)"
+# An accepted value: digits, three more fields of any text, and a non-empty
+# fifth field ending the value or followed by a comma. One anchored pattern
+# decides acceptance in a single pass over the text; ``[^,]`` never crosses a
+# field, so matching is linear.
+ACCEPT_PATTERN = r"^[0-9]++,[^,]*,[^,]*,[^,]*,[^,]+(,|\z)"
 # A value whose first field is an epoch in milliseconds.
-EPOCH_PATTERN = r"^[0-9]{1,15}(,|\z)"
+EPOCH_PATTERN = r"^[0-9]++(,|\z)"
+# The last millisecond that a timestamp, counted in microseconds, can hold.
+LAST_EPOCH_MS = 9_223_372_036_854_775
 CLICK_COLUMNS = ["partition", "offset", "click_time", "day", "area", "city_name",
                  "user_id", "ad_id"]
 COUNTER_KEY = ["user_id", "day", "ad_id"]
@@ -62,7 +64,8 @@ def _click_fields(ms: Column) -> list[Column]:
 
 
 def _epoch_ms() -> Column:
-    return F.get(_fields(), 0).cast("bigint")
+    ms = F.get(_fields(), 0).try_cast("bigint")
+    return F.when(ms <= LAST_EPOCH_MS, ms)
 
 
 def parse_ad_records(records: DataFrame) -> DataFrame:

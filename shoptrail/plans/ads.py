@@ -18,14 +18,17 @@ from shoptrail.sources.tables import Tables
 _PARSE_CTE = """r AS (
   SELECT "partition", "offset", "timestamp", value, string_split(value, ',') AS f FROM ads_log),
 p AS (
-  SELECT *, CASE WHEN regexp_full_match(f[1], '[0-9]{1,15}') THEN TRY_CAST(f[1] AS BIGINT) END AS ms
+  SELECT *, regexp_full_match(f[1], '[0-9]+') AS dated,
+         CASE WHEN TRY_CAST(ltrim(f[1], '0') AS BIGINT) <= 9223372036854775
+              THEN CAST(ltrim(f[1], '0') AS BIGINT)
+              WHEN regexp_full_match(f[1], '0+') THEN 0 END AS ms
   FROM r),
 clicks AS (
   SELECT "partition", "offset", "timestamp", epoch_ms(ms) AS click_time,
          CAST(epoch_ms(ms) AS DATE) AS day, f[2] AS area, f[3] AS city_name,
          f[4] AS user_id, f[5] AS ad_id,
          epoch_us("timestamp") // 3600000000 AS batch_id
-  FROM p WHERE ms IS NOT NULL AND len(f) >= 5 AND f[5] <> '')"""
+  FROM p WHERE dated AND len(f) >= 5 AND f[5] <> '')"""
 _CLICK_COLUMNS = '"partition", "offset", click_time, day, area, city_name, user_id, ad_id'
 _REPLAY_CTE = _PARSE_CTE + """,
 live AS (SELECT * FROM clicks WHERE user_id NOT IN (SELECT user_id FROM blocked_users)),
@@ -69,7 +72,7 @@ def epoch_to_day(spark: SparkSession, folder: str) -> DataFrame:
 
 EPOCH_TO_DAY_SQL = f"""WITH {_PARSE_CTE}
 SELECT "partition", "offset", epoch_ms(ms) AS click_time, CAST(epoch_ms(ms) AS DATE) AS day
-FROM p WHERE ms IS NOT NULL"""
+FROM p WHERE dated"""
 
 
 def daily_ad_click_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,21 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.schema import AD_RECORD_SCHEMA
 from shoptrail.plans.params import MARCH_2026, ReportParams
 from shoptrail.session import run_dir
 from shoptrail.sources import state_tables as st
-from shoptrail.sources.ad_topic import ad_record_stream
+from shoptrail.sources.ad_topic import ad_record_stream, is_folder
 from shoptrail.sources.tables import Tables
 from shoptrail.streaming import AVAILABLE_NOW
 from shoptrail.streaming.blacklist import start_blacklist_job
 from shoptrail.streaming.counts import start_daily_counts_job
 from shoptrail.streaming.ingest import read_ingested, start_ingest_job
 
-TOPIC_FILE = "ads_log.parquet"
+TOPIC_TABLE = "ads_log.parquet"
 
 
 def _topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return ad_record_stream(spark, folder=folder, file_glob=TOPIC_FILE)
+    """The recorded topic, stored as one file or as a folder of part files."""
+    table = f"{folder.rstrip('/')}/{TOPIC_TABLE}"
+    if is_folder(spark, table):
+        return ad_record_stream(spark, folder=table)
+    return ad_record_stream(spark, folder=folder, file_glob=TOPIC_TABLE)
 
 
 def ad_stream_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +43,7 @@ def ad_stream_source(spark: SparkSession, folder: str) -> DataFrame:
              .option("path", f"{root}/records").option("checkpointLocation", f"{root}/checkpoint")
              .trigger(**AVAILABLE_NOW).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/records")
+    return spark.read.schema(AD_RECORD_SCHEMA).parquet(f"{root}/records")
 
 
 AD_STREAM_SOURCE_SQL = "SELECT * FROM ads_log"
@@ -46,20 +51,25 @@ AD_STREAM_SOURCE_SQL = "SELECT * FROM ads_log"
 
 def ad_blacklist_stream(spark: SparkSession, folder: str,
                         params: ReportParams = MARCH_2026) -> DataFrame:
-    """The final blacklist after the stream job has read the whole topic."""
+    """The final blacklist after the stream job has read the whole topic.
+
+    The job runs a batch every two seconds and is stopped once it has caught up.
+    """
     root = run_dir(spark, "ad-blacklist")
     query = start_blacklist_job(spark, _topic_stream(spark, folder),
                                 Tables(spark, folder).blocked_users, root,
-                                f"{root}/checkpoint", params.block_threshold,
-                                trigger=AVAILABLE_NOW)
-    query.awaitTermination()
+                                f"{root}/checkpoint", params.block_threshold)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return st.read_blacklist(spark, root)
 
 
 AD_BLACKLIST_STREAM_SQL = """WITH r AS (SELECT string_split(value, ',') AS f FROM ads_log),
 clicks AS (SELECT f[4] AS user_id, CAST(epoch_ms(TRY_CAST(f[1] AS BIGINT)) AS DATE) AS day,
                   f[5] AS ad_id
-           FROM r WHERE regexp_full_match(f[1], '[0-9]{1,15}') AND len(f) >= 5 AND f[5] <> '')
+           FROM r WHERE regexp_full_match(f[1], '[0-9]+') AND len(f) >= 5 AND f[5] <> '')
 SELECT user_id FROM blocked_users
 UNION
 SELECT user_id FROM clicks GROUP BY user_id, day, ad_id HAVING count(*) >= 100"""

@@ -16,6 +16,13 @@ from shoptrail.schema import AD_RECORD_SCHEMA
 TOPIC = "ads_log"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any store that Spark reads, is a folder."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = located.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(located).isDirectory()
+
+
 def _kafka_records(df: DataFrame) -> DataFrame:
     return df.select("topic", "partition", "offset", "timestamp",
                      F.col("value").cast("string").alias("value"))

@@ -89,6 +89,12 @@ def read_counters(spark: SparkSession, root: str, upto: int | None = None) -> Da
             .agg(F.max_by("click_count", "batch_id").alias("click_count")))
 
 
+def changed_counters(spark: SparkSession, root: str, write_id: int) -> DataFrame:
+    """The counters that one write changed."""
+    return (spark.read.schema(COUNTER_SCHEMA).parquet(counters_path(root))
+            .where(F.col("write_id") == F.lit(write_id)))
+
+
 def read_blacklist(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
     """Blocked users as of batch ``upto`` (default: all batches), each once."""
     rows = spark.read.schema(BLACKLIST_SCHEMA).parquet(blacklist_path(root))

@@ -1,138 +1,76 @@
 """The ad blacklist job: drop clicks of blocked users, count, block offenders.
 
-Its output filters its own input, and a streaming plan cannot hold that
-cycle, so the loop lives inside one stateful operator keyed by ``user_id``.
-Per user the state is a blocked flag and the user's (day, ad) counters. In
-each batch a blocked user's clicks are dropped; otherwise all of them are
-admitted, added to the counters, and the flag is set once a counter reaches
-the threshold -- so the batch that crosses it is admitted whole, as the rules
-require. The users of the starting blacklist are removed first, by a join
-with that static table.
-
-Each batch publishes the counters it changed and the users it blocked to the
-state tables (:mod:`shoptrail.sources.state_tables`) under its batch id.
+Its output filters its own input, so every batch reads the published state as
+of the batch before it (:mod:`shoptrail.sources.state_tables`): clicks of
+blocked users are dropped, the rest are counted per user, day and ad and added
+to the earlier totals, and users with a total at the threshold are blocked
+from the next batch on. Clicks are counted before they are shuffled, so a
+heavy user costs one row per task and counter.
+
+A batch writes under its own batch id and reads only earlier ones, so running
+it again after a failure leaves the same tables.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shoptrail.operators.ads import BLOCK_THRESHOLD, parse_ad_clicks
-from shoptrail.operators.joins import checked_broadcast
+from shoptrail.operators.ads import (
+    BLOCK_THRESHOLD, anti_join_blacklist, daily_ad_click_counts, parse_ad_clicks)
 from shoptrail.sources import state_tables as st
 from shoptrail.streaming import CONTINUOUS
 
-KIND_COUNTER = "counter"
-KIND_BLOCK = "block"
-OUTPUT_SCHEMA = "kind string, user_id string, day date, ad_id string, click_count long"
-STATE_SCHEMA = "blocked boolean, counters string"
-_COLUMNS = ["kind", "user_id", "day", "ad_id", "click_count"]
 
+def updated_counters(clicks: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The counters that ``clicks`` change, with ``earlier`` totals added."""
+    new, old = daily_ad_click_counts(clicks).alias("new"), earlier.alias("old")
+    same = ((F.col("new.user_id") == F.col("old.user_id"))
+            & F.col("new.day").eqNullSafe(F.col("old.day"))
+            & (F.col("new.ad_id") == F.col("old.ad_id")))
+    total = F.col("new.click_count") + F.coalesce("old.click_count", F.lit(0))
+    return new.join(old, same, "left").select("new.user_id", "new.day", "new.ad_id",
+                                              total.alias("click_count"))
 
-def _count_and_block(threshold: int, retention_days: int | None = None):
-    """The per-user state update, for one batch of that user's clicks.
 
-    Most users bring a handful of clicks per batch, so the counting is plain
-    Python over the Arrow-delivered columns; per-group pandas machinery would
-    cost more than the work itself.
+def process_batch(root: str, threshold: int = BLOCK_THRESHOLD,
+                  listed: Callable[[], DataFrame] | None = None):
+    """A ``foreachBatch`` step that applies the rules to one batch of records.
 
-    With ``retention_days`` the state keeps only counters of days within that
-    many days of the latest day the user was seen on; clicks for older days
-    are ignored. The blocked flag is never dropped.
+    ``listed`` returns the users (``user_id``) that others keep on a blacklist
+    of their own; it is called afresh for each batch.
     """
 
-    def update(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-        (user_id,) = key
-        blocked, stored = state.get if state.exists else (False, "[]")
-        if blocked:
-            for _ in batches:
-                pass
-            return
-        batch_counts: Counter = Counter()
-        for chunk in batches:
-            batch_counts.update(zip(chunk["day"].tolist(), chunk["ad_id"].tolist()))
-        totals = {(day, ad): n for day, ad, n in json.loads(stored)}
-        if retention_days is not None:
-            latest = max([d.isoformat() for d, _ in batch_counts] + [d for d, _ in totals])
-            horizon = (dt.date.fromisoformat(latest)
-                       - dt.timedelta(days=retention_days)).isoformat()
-            totals = {k: n for k, n in totals.items() if k[0] >= horizon}
-            batch_counts = Counter({k: n for k, n in batch_counts.items()
-                                    if k[0].isoformat() >= horizon})
-        out = {c: [] for c in _COLUMNS}
-        crossing = None
-        for (day, ad), n in sorted(batch_counts.items()):
-            key_text = (day.isoformat(), ad)
-            total = totals.get(key_text, 0) + n
-            totals[key_text] = total
-            for c, v in zip(_COLUMNS, (KIND_COUNTER, user_id, day, ad, total)):
-                out[c].append(v)
-            if crossing is None and total >= threshold:
-                crossing = (KIND_BLOCK, user_id, day, ad, total)
-        if crossing is not None:
-            for c, v in zip(_COLUMNS, crossing):
-                out[c].append(v)
-            # A blocked user's counters never change again; keep only the flag.
-            state.update((True, "[]"))
-        else:
-            state.update((False, json.dumps([[d, a, n] for (d, a), n in totals.items()])))
-        if out["kind"]:
-            yield pd.DataFrame(out)
-
-    return update
-
-
-def blacklist_updates(records: DataFrame, starting_blacklist: DataFrame,
-                      threshold: int = BLOCK_THRESHOLD,
-                      retention_days: int | None = None) -> DataFrame:
-    """Per batch: changed counters (``kind='counter'``) and new blocks (``'block'``).
-
-    ``records`` is the (streaming) topic; malformed records are dropped. Only
-    the three columns the rule needs reach the Python worker.
-    """
-    clicks = parse_ad_clicks(records).select("user_id", "day", "ad_id")
-    known = checked_broadcast(starting_blacklist.select("user_id"))
-    live = clicks.join(known, "user_id", "left_anti")
-    return live.groupBy("user_id").applyInPandasWithState(
-        _count_and_block(threshold, retention_days), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def publish_batch(root: str):
-    """A ``foreachBatch`` sink writing one batch's updates under its batch id."""
+    def process(records: DataFrame, batch_id: int) -> None:
+        spark = records.sparkSession
+        blocked = st.read_blacklist(spark, root, upto=batch_id - 1)
+        if listed:
+            blocked = blocked.union(listed().select("user_id"))
+        clicks = anti_join_blacklist(parse_ad_clicks(records), blocked)
+        earlier = st.read_counters(spark, root, upto=batch_id - 1)
+        st.write_counters(updated_counters(clicks, earlier), root, batch_id, batch_id=batch_id)
+        reached = (st.changed_counters(spark, root, batch_id)
+                   .where(F.col("click_count") >= F.lit(threshold)).select("user_id").distinct())
+        st.write_blacklist(reached, root, batch_id, batch_id=batch_id)
 
-    def publish(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.persist()
-        st.write_counters(updates.where(F.col("kind") == KIND_COUNTER), root, batch_id,
-                          batch_id=batch_id)
-        st.write_blacklist(updates.where(F.col("kind") == KIND_BLOCK), root, batch_id,
-                           batch_id=batch_id)
-        updates.unpersist()
-
-    return publish
+    return process
 
 
 def start_blacklist_job(spark: SparkSession, records: DataFrame, starting_blacklist: DataFrame,
                         root: str, checkpoint: str, threshold: int = BLOCK_THRESHOLD,
                         trigger: dict | None = None, query_name: str | None = None,
-                        retention_days: int | None = None) -> StreamingQuery:
-    """Start the job; state tables go under ``root``, offsets and state under
-    ``checkpoint``. The default trigger runs a batch every two seconds.
-    Counters never expire unless ``retention_days`` is given."""
+                        listed: Callable[[], DataFrame] | None = None) -> StreamingQuery:
+    """Start the job; state tables go under ``root``, offsets under ``checkpoint``.
+
+    The default trigger runs a batch every two seconds until the query is
+    stopped. ``listed`` gives an outside blacklist, read for every batch.
+    """
     st.create_state_tables(spark, root)
     st.write_blacklist(starting_blacklist, root, st.START_BATCH, batch_id=st.START_BATCH)
-    writer = (blacklist_updates(records, starting_blacklist, threshold, retention_days).writeStream
-              .foreachBatch(publish_batch(root))
+    writer = (records.writeStream.foreachBatch(process_batch(root, threshold, listed))
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or CONTINUOUS)))
     if query_name:

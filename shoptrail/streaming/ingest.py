@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.operators.ads import CLICK_COLUMNS, parse_ad_records
+from shoptrail.operators.ads import parse_ad_records
 from shoptrail.streaming import CONTINUOUS
 
-REJECT_COLUMNS = ["partition", "offset", "value"]
+CLICK_SCHEMA = ("partition int, offset long, click_time timestamp, day date, area string, "
+                "city_name string, user_id string, ad_id string")
+REJECT_SCHEMA = "partition int, offset long, value string"
+CLICK_COLUMNS, REJECT_COLUMNS = ([field.split()[0] for field in schema.split(", ")]
+                                 for schema in (CLICK_SCHEMA, REJECT_SCHEMA))
 
 
 def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -27,6 +31,11 @@ def start_ingest_job(records: DataFrame, clicks_path: str, rejects_path: str,
                      checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the job writing clicks to ``clicks_path`` and rejects to ``rejects_path``."""
     parsed = parse_ad_records(records)
+    spark = records.sparkSession
+    for schema, path in ((CLICK_SCHEMA, clicks_path), (REJECT_SCHEMA, rejects_path)):
+        # The tables exist, empty, before the first batch.
+        (spark.createDataFrame([], f"{schema}, batch_id long").write.mode("append")
+         .partitionBy("batch_id").parquet(path))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -42,8 +51,9 @@ def start_ingest_job(records: DataFrame, clicks_path: str, rejects_path: str,
 
 def read_ingested(spark: SparkSession, clicks_path: str) -> DataFrame:
     """The click table as written so far."""
-    return spark.read.parquet(clicks_path).select(*CLICK_COLUMNS)
+    return spark.read.schema(CLICK_SCHEMA).parquet(clicks_path).select(*CLICK_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, rejects_path: str) -> DataFrame:
-    return spark.read.parquet(rejects_path).select(*REJECT_COLUMNS)
+    """The rejected records as written so far."""
+    return spark.read.schema(REJECT_SCHEMA).parquet(rejects_path).select(*REJECT_COLUMNS)

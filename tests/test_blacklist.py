@@ -19,7 +19,7 @@ from shoptrail.schema import AD_RECORD_SCHEMA
 from shoptrail.sources import state_tables as st
 from shoptrail.sources.ad_topic import ad_record_stream
 from shoptrail.streaming import AVAILABLE_NOW
-from shoptrail.streaming.blacklist import publish_batch, start_blacklist_job
+from shoptrail.streaming.blacklist import process_batch, start_blacklist_job
 from tests.compare import plan_text
 
 THRESHOLD = 3
@@ -137,20 +137,18 @@ def test_stream_matches_model_and_survives_restart(spark):
     assert {r.user_id for r in st.read_blacklist(spark, root).collect()} == blacklist
 
 
-def test_publishing_a_batch_twice_leaves_the_same_tables(spark):
+def test_processing_a_batch_twice_leaves_the_same_tables(spark):
     root = tempfile.mkdtemp(prefix="state-test-")
     st.create_state_tables(spark, root)
-    updates = spark.createDataFrame(
-        [("counter", "u1", dt.date(2026, 3, 1), "7", 3), ("block", "u1", dt.date(2026, 3, 1), "7", 3)],
-        "kind string, user_id string, day date, ad_id string, click_count long")
-    publish = publish_batch(root)
-    publish(updates, 5)
-    first = sorted(map(tuple, st.read_counters(spark, root).collect()))
-    publish(updates, 5)
-    assert sorted(map(tuple, st.read_counters(spark, root).collect())) == first
-    assert spark.read.parquet(st.counters_path(root)).count() == 1
-    assert [r.user_id for r in st.read_blacklist(spark, root).collect()] == ["u1"]
-    assert st.read_blacklist(spark, root, upto=4).count() == 0
+    process = process_batch(root, THRESHOLD)
+    first, second = (_spark_records(spark, _records(seed)) for seed in (1, 2))
+    process(first, 0)
+    process(second, 1)
+    tables = [sorted(map(tuple, read(spark, root).collect()))
+              for read in (st.read_counters, st.read_blacklist)]
+    process(second, 1)
+    assert tables == [sorted(map(tuple, read(spark, root).collect()))
+                      for read in (st.read_counters, st.read_blacklist)]
 
 
 def test_replay_counters_never_ship_raw_clicks_per_user(spark):
@@ -165,29 +163,53 @@ def test_replay_counters_never_ship_raw_clicks_per_user(spark):
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
 
 
-def test_retention_drops_old_days_but_keeps_blocks(spark):
+def test_live_job_runs_every_two_seconds_and_reads_outside_lists_afresh(spark):
     day = int(START.timestamp() * 1000)
-    ms_per_day = 86_400_000
-    # Made-up clicks: u1 is blocked on day 0; u2 clicks on day 0, then on day 5.
-    rows = [("ads_log", 0, i, START, f"{day},E,A,u1,1") for i in range(3)]
-    rows += [("ads_log", 0, 10, START, f"{day},E,A,u2,1")]
-    late = START + dt.timedelta(hours=1)
-    rows += [("ads_log", 0, 20, late, f"{day + 5 * ms_per_day},E,A,u2,1"),
-             ("ads_log", 0, 21, late, f"{day},E,A,u2,1"),
-             ("ads_log", 0, 22, late, f"{day},E,A,u1,2")]
-    work = tempfile.mkdtemp(prefix="retention-test-")
-    source, root = os.path.join(work, "topic"), os.path.join(work, "state")
+
+    def hour(number, user, times, ms=day):
+        at = START + dt.timedelta(hours=number)
+        return [("ads_log", 0, 100 * number + i, at, f"{ms},E,A,{user},1") for i in range(times)]
+
+    # Made-up clicks. The last time fits no timestamp and must not stop the job.
+    work = tempfile.mkdtemp(prefix="live-test-")
+    source, root, listed = (os.path.join(work, n) for n in ("topic", "state", "listed"))
     os.makedirs(source)
+    spark.createDataFrame([], "user_id string").write.parquet(listed)
+    rows = (hour(0, "u1", 3) + hour(0, "u2", 1) + hour(0, "u3", 2, "9" * 30)
+            + hour(1, "u1", 1) + hour(1, "u2", 1) + hour(2, "u3", 1, "9" * 30))
+
+    def start():
+        return start_blacklist_job(
+            spark, ad_record_stream(spark, folder=source, max_files_per_trigger=1),
+            spark.createDataFrame([], "user_id string"), root, os.path.join(work, "ck"), THRESHOLD,
+            listed=lambda: spark.read.schema("user_id string").parquet(listed))
+
+    query = start()
+    _write_hour_files(source, rows, [0])
+    query.processAllAvailable()
+    spark.createDataFrame([("u2",)], "user_id string").write.mode("append").parquet(listed)
     _write_hour_files(source, rows, [0, 1])
-    bl = spark.createDataFrame([], "user_id string")
-    q = start_blacklist_job(spark, ad_record_stream(spark, folder=source, max_files_per_trigger=1),
-                            bl, root, os.path.join(work, "ck"), THRESHOLD, trigger=AVAILABLE_NOW,
-                            retention_days=2)
-    q.awaitTermination()
-    got = {(r.user_id, r.day.isoformat(), r.ad_id): r.click_count
-           for r in st.read_counters(spark, root).collect()}
-    # u2's day-0 counter is published from batch 0 only: after day 5 arrived,
-    # the late day-0 click falls outside the horizon and is ignored.
-    assert got == {("u1", "2026-03-01", "1"): 3, ("u2", "2026-03-01", "1"): 1,
-                   ("u2", "2026-03-06", "1"): 1}
-    assert {r.user_id for r in st.read_blacklist(spark, root).collect()} == {"u1"}
+    query.processAllAvailable()
+    query.stop()
+    _write_hour_files(source, rows, [0, 1, 2])
+    query = start()
+    query.processAllAvailable()
+    query.stop()
+    got = {(r.user_id, str(r.day)): r.click_count for r in st.read_counters(spark, root).collect()}
+    assert got == {("u1", "2026-03-01"): 3, ("u2", "2026-03-01"): 1, ("u3", "None"): 3}
+    assert {r.user_id for r in st.read_blacklist(spark, root).collect()} == {"u1", "u3"}
+
+
+def test_digits_of_any_number_are_a_time(spark):
+    # Made-up records: leading zeros, 16 digits, the last time a timestamp holds, 30 digits.
+    times = ["00000001553126399999", "1553126399999000", "9223372036854775", "9223372036854776",
+             "9" * 30, "0", "000", "1.5", "", "x1"]
+    recs = _spark_records(spark, [("ads_log", 0, i, START, f"{t},a,b,u,9")
+                                  for i, t in enumerate(times)])
+    clicks = {r.offset: (r.at, r.day) for r in ads.parse_ad_clicks(recs).selectExpr(
+        "offset", "unix_millis(click_time) AS at", "CAST(day AS string) AS day").collect()}
+    assert clicks == {0: (1553126399999, "2019-03-20"), 1: (1553126399999000, "+51186-08-13"),
+                      2: (9223372036854775, "+294247-01-10"), 3: (None, None), 4: (None, None),
+                      5: (0, "1970-01-01"), 6: (0, "1970-01-01")}
+    assert [r.offset for r in ads.ad_click_rejects(recs).orderBy("offset").collect()] == [7, 8, 9]
+    assert {r.offset for r in ads.epoch_to_day(recs).select("offset").collect()} == set(clicks)

@@ -4,6 +4,8 @@ import os
 import tempfile
 
 from shoptrail.operators import ads
+from shoptrail.plans import ads as ads_plans
+from shoptrail.plans import streams
 from shoptrail.sources import state_tables as st
 from shoptrail.sources.ad_topic import ad_record_stream
 from shoptrail.streaming import AVAILABLE_NOW
@@ -58,3 +60,23 @@ def test_running_counts_equal_batch_counts_across_restarts(spark):
     assert rows_of_spark(st.read_counters(spark, root)) == rows_of_spark(want)
     # Each batch published only the counters it changed.
     assert spark.read.parquet(st.counters_path(root)).select("write_id").distinct().count() == 6
+
+
+def test_stream_jobs_read_a_topic_stored_as_a_folder_or_empty(spark):
+    work = tempfile.mkdtemp(prefix="folder-topic-test-")
+    recs = _spark_records(spark, _records(4))
+    users = spark.createDataFrame([("u4",)], "user_id string")
+    for name, topic in (("parts", recs.repartition(3)), ("file", recs.coalesce(1)),
+                        ("empty", recs.limit(0))):
+        folder = os.path.join(work, name)
+        users.write.parquet(f"{folder}/blocked_users.parquet")
+        topic.write.parquet(f"{folder}/ads_log.parquet" if name != "file" else f"{folder}/made")
+        if name == "file":
+            made = os.path.join(folder, "made")
+            (part,) = (f for f in os.listdir(made) if f.endswith(".parquet"))
+            os.link(os.path.join(made, part), os.path.join(folder, "ads_log.parquet"))
+        for stream, batch in ((streams.ad_click_ingest_stream, ads_plans.parse_ad_clicks),
+                              (streams.daily_ad_click_counts_stream, ads_plans.daily_ad_click_counts)):
+            assert rows_of_spark(stream(spark, folder)) == rows_of_spark(batch(spark, folder))
+        assert streams.ad_stream_source(spark, folder).count() == topic.count()
+        assert [r.user_id for r in streams.ad_blacklist_stream(spark, folder).collect()] == ["u4"]
