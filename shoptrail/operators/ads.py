@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import composite_key, epoch_ms_to_day, epoch_ms_to_timestamp, hour_index
-from shoptrail.operators.joins import checked_broadcast
 
 BLOCK_THRESHOLD = 100
 # An accepted value: digits, three more fields of any text, and a non-empty
@@ -129,8 +128,7 @@ def composite_keys(clicks: DataFrame) -> DataFrame:
 
 def anti_join_blacklist(clicks: DataFrame, blocked: DataFrame) -> DataFrame:
     """Clicks of users not on ``blocked`` (exact text match on ``user_id``)."""
-    users = checked_broadcast(blocked.select("user_id"))
-    return clicks.join(users, "user_id", "left_anti").select(*clicks.columns)
+    return clicks.join(blocked.select("user_id"), "user_id", "left_anti").select(*clicks.columns)
 
 
 def with_hourly_batches(records: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import split_id_list
-from shoptrail.operators.joins import checked_broadcast
 
 
 def user_key(c: str | Column = "user_id") -> Column:
@@ -60,11 +59,10 @@ def join_users(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Actions whose user id is a ``user_id`` of ``users``.
 
     A left semi join: no user columns are added and a user listed twice does
-    not multiply its actions, so the user side needs no de-duplication. Null, non-numeric and unknown ids drop. The user
-    side is broadcast when its size is checked small; otherwise both sides
-    shuffle on the id and AQE splits a hot user's partition.
+    not multiply its actions, so the user side needs no de-duplication. Null,
+    non-numeric and unknown ids drop.
     """
-    keys = checked_broadcast(users.select(F.col("user_id").alias("_uid")))
+    keys = users.select(F.col("user_id").alias("_uid"))
     # Ids that are not numbers can never match; dropping them first keeps a
     # mass of anonymous rows from hashing into one shuffle partition.
     known = actions.where(user_key(actions["user_id"]).isNotNull())

@@ -102,7 +102,7 @@ CONFORM_ACTIONS_SQL = "SELECT * FROM user_visit_action"
 
 def cohort_actions(spark: SparkSession, folder: str, params: ReportParams = MARCH_2026) -> DataFrame:
     """Actions of known users in the age bounds whose log day is in the day bounds."""
-    t = Tables(spark, folder)
+    t = Tables.of(spark, folder)
     return coh.cohort_actions(t.actions, t.users, params.start_date, params.end_date,
                               params.start_age, params.end_age)
 
@@ -125,7 +125,7 @@ SHARED_COHORT_SQL = COHORT_ACTIONS_SQL
 
 
 def filter_date_range(spark: SparkSession, folder: str, params: ReportParams = MARCH_2026) -> DataFrame:
-    return coh.filter_date_range(Tables(spark, folder).actions, params.start_date, params.end_date)
+    return coh.filter_date_range(Tables.of(spark, folder).actions, params.start_date, params.end_date)
 
 
 FILTER_DATE_RANGE_SQL = """SELECT * FROM user_visit_action
@@ -133,14 +133,14 @@ WHERE date BETWEEN '2026-03-03' AND '2026-03-27'"""
 
 
 def filter_age_range(spark: SparkSession, folder: str, params: ReportParams = MARCH_2026) -> DataFrame:
-    return coh.filter_age_range(Tables(spark, folder).users, params.start_age, params.end_age)
+    return coh.filter_age_range(Tables.of(spark, folder).users, params.start_age, params.end_age)
 
 
 FILTER_AGE_RANGE_SQL = "SELECT DISTINCT user_id FROM user_info WHERE age BETWEEN 20 AND 50"
 
 
 def join_users(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
+    t = Tables.of(spark, folder)
     return coh.join_users(t.actions, t.users)
 
 
@@ -151,7 +151,7 @@ WHERE TRY_CAST(user_id AS BIGINT) IN (SELECT user_id FROM user_info)"""
 def cohort_by_attributes(spark: SparkSession, folder: str,
                          segment: AttributeFilter = ATTRIBUTE_SEGMENT) -> DataFrame:
     """Actions of one user and action segment (profession, gender, city, category)."""
-    t = Tables(spark, folder)
+    t = Tables.of(spark, folder)
     return coh.cohort_by_attributes(t.actions, t.users, segment)
 
 
@@ -168,14 +168,14 @@ WHERE TRY_CAST(a.user_id AS BIGINT) IN (
 
 
 def classify_action(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.classify_action(Tables(spark, folder).actions)
+    return cat.classify_action(Tables.of(spark, folder).actions)
 
 
 CLASSIFY_ACTION_SQL = f"SELECT *, {_ACTION_TYPE_SQL} AS action_type FROM user_visit_action"
 
 
 def split_id_list(spark: SparkSession, folder: str) -> DataFrame:
-    a = Tables(spark, folder).actions
+    a = Tables.of(spark, folder).actions
     return a.select("session_id", "action_time",
                     *[split(c).alias(c) for c in ("order_category_ids", "order_product_ids",
                                                    "pay_category_ids", "pay_product_ids")])
@@ -190,7 +190,7 @@ FROM user_visit_action"""
 
 
 def explode_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.explode_categories(Tables(spark, folder).actions)
+    return cat.explode_categories(Tables.of(spark, folder).actions)
 
 
 EXPLODE_CATEGORIES_SQL = f"""SELECT session_id, action_time, t AS action_type, unnest(cats) AS category_id
@@ -202,7 +202,7 @@ FROM (SELECT session_id, action_time, {_ACTION_TYPE_SQL} AS t, {_CATS_SQL} AS ca
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks, orders and payments per category over the whole log."""
-    return cat.category_counts(Tables(spark, folder).actions)
+    return cat.category_counts(Tables.of(spark, folder).actions)
 
 
 CATEGORY_COUNTS_SQL = "WITH " + _COUNTS_CTE.format(
@@ -221,7 +221,7 @@ CATEGORY_TOP10_SQL = ("WITH " + _COHORT_CTE + ",\n" + _COUNTS_CTE.format(
 
 
 def category_session_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.category_session_counts(Tables(spark, folder).actions)
+    return cat.category_session_counts(Tables.of(spark, folder).actions)
 
 
 CATEGORY_SESSION_COUNTS_SQL = f"""SELECT category_id, session_id, count(*) AS action_count
@@ -231,7 +231,7 @@ GROUP BY category_id, session_id"""
 
 def top_sessions_all_categories(spark: SparkSession, folder: str,
                                 params: ReportParams = MARCH_2026) -> DataFrame:
-    return cat.top_sessions_all_categories(Tables(spark, folder).actions, params.top_sessions)
+    return cat.top_sessions_all_categories(Tables.of(spark, folder).actions, params.top_sessions)
 
 
 TOP_SESSIONS_ALL_CATEGORIES_SQL = f"""SELECT category_id, session_id, action_count FROM (
@@ -294,7 +294,7 @@ WHERE action_type IN ('order', 'pay') AND list_has_any(cats, top_list.ids)"""
 
 
 def page_visit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.page_visit_counts(Tables(spark, folder).actions)
+    return funnel.page_visit_counts(Tables.of(spark, folder).actions)
 
 
 PAGE_VISIT_COUNTS_SQL = """SELECT page_id, count(*) AS visits FROM user_visit_action
@@ -302,7 +302,7 @@ WHERE page_id IS NOT NULL GROUP BY page_id"""
 
 
 def session_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.session_transitions(Tables(spark, folder).actions)
+    return funnel.session_transitions(Tables.of(spark, folder).actions)
 
 
 SESSION_TRANSITIONS_SQL = "WITH " + _TRANSITIONS_CTE.format(src="user_visit_action") + \
@@ -310,7 +310,7 @@ SESSION_TRANSITIONS_SQL = "WITH " + _TRANSITIONS_CTE.format(src="user_visit_acti
 
 
 def page_jump_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return funnel.page_jump_counts(Tables(spark, folder).actions)
+    return funnel.page_jump_counts(Tables.of(spark, folder).actions)
 
 
 PAGE_JUMP_COUNTS_SQL = "WITH " + _TRANSITIONS_CTE.format(src="user_visit_action") + """
@@ -319,14 +319,14 @@ WHERE page_id IS NOT NULL AND next_page_id IS NOT NULL GROUP BY page_id, next_pa
 
 
 def filter_flow_pages(spark: SparkSession, folder: str, params: ReportParams = MARCH_2026) -> DataFrame:
-    return funnel.filter_flow_pages(Tables(spark, folder).actions, params.flow)
+    return funnel.filter_flow_pages(Tables.of(spark, folder).actions, params.flow)
 
 
 FILTER_FLOW_PAGES_SQL = "SELECT * FROM user_visit_action WHERE page_id IN (1, 2, 3, 4, 5, 6, 7)"
 
 
 def filter_flow_jumps(spark: SparkSession, folder: str, params: ReportParams = MARCH_2026) -> DataFrame:
-    return funnel.filter_flow_jumps(Tables(spark, folder).actions, params.flow)
+    return funnel.filter_flow_jumps(Tables.of(spark, folder).actions, params.flow)
 
 
 FILTER_FLOW_JUMPS_SQL = "WITH " + _TRANSITIONS_CTE.format(src="user_visit_action") + f"""
@@ -352,12 +352,12 @@ FROM jumps j JOIN visits v ON j.page_id = v.page_id"""
 
 
 def _regional(spark: SparkSession, folder: str):
-    t = Tables(spark, folder)
+    t = Tables.of(spark, folder)
     return t.actions, t.cities, t.products
 
 
 def filter_product_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    return regions.filter_product_clicks(Tables(spark, folder).actions)
+    return regions.filter_product_clicks(Tables.of(spark, folder).actions)
 
 
 FILTER_PRODUCT_CLICKS_SQL = "SELECT * FROM user_visit_action WHERE click_product_id > -1"

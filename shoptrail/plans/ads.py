@@ -41,7 +41,7 @@ blocked_at AS (SELECT user_id, min(batch_id) AS b FROM running WHERE total >= 10
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).ad_records
+    return Tables.of(spark, folder).ad_records
 
 
 def _clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +117,7 @@ FROM clicks"""
 
 def anti_join_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks of users not on the externally kept blacklist."""
-    t = Tables(spark, folder)
+    t = Tables.of(spark, folder)
     return ads.anti_join_blacklist(ads.parse_ad_clicks(t.ad_records), t.blocked_users)
 
 
@@ -133,7 +133,7 @@ def _hourly_clicks(t: Tables) -> DataFrame:
 def blacklist_admitted_clicks(spark: SparkSession, folder: str,
                               params: ReportParams = MARCH_2026) -> DataFrame:
     """Clicks the blacklist job admits when the topic is replayed in hourly batches."""
-    t = Tables(spark, folder)
+    t = Tables.of(spark, folder)
     admitted = ads.admitted_clicks(_hourly_clicks(t), t.blocked_users, params.block_threshold)
     return admitted.select("partition", "offset", "user_id", "day", "ad_id")
 
@@ -152,7 +152,7 @@ def ad_state_tables(spark: SparkSession, folder: str,
     -1) are then derived from the written counter table, which cuts the
     lineage. The result is the counter table read back as of the last batch.
     """
-    t = Tables(spark, folder)
+    t = Tables.of(spark, folder)
     threshold = params.block_threshold
     changed = ads.replay_counters(_hourly_clicks(t), t.blocked_users, threshold)
     root = run_dir(spark, "ad-state")

@@ -54,7 +54,7 @@ AREA_TOP3_QUERY = f"""
 
 def named_views(spark: SparkSession, folder: str) -> DataFrame:
     """The regional top-3 report in SQL over views of the input tables."""
-    Tables(spark, folder).register_views(["user_visit_action", "city_info", "product_info"])
+    Tables.of(spark, folder).register_views(["user_visit_action", "city_info", "product_info"])
     for name, query in AREA_TOP3_VIEWS:
         spark.sql(query).createOrReplaceTempView(name)
     return spark.sql(AREA_TOP3_QUERY)

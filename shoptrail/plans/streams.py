@@ -57,7 +57,7 @@ def ad_blacklist_stream(spark: SparkSession, folder: str,
     """
     root = run_dir(spark, "ad-blacklist")
     query = start_blacklist_job(spark, _topic_stream(spark, folder),
-                                Tables(spark, folder).blocked_users, root,
+                                Tables.of(spark, folder).blocked_users, root,
                                 f"{root}/checkpoint", params.block_threshold)
     try:
         query.processAllAvailable()

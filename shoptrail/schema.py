@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,9 +77,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Bind a DataFrame to ``schema`` by column name, casting each column.
 
     Extra columns are dropped and the result has exactly the schema's columns
-    in its order, so every later step sees one fixed layout.
+    in its order, so every later step sees one fixed layout. Id lists stored
+    as arrays become comma lists.
     """
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    def bound(field: T.StructField) -> Column:
+        column = F.col(field.name)
+        if isinstance(df.schema[field.name].dataType, T.ArrayType):
+            column = F.array_join(column, ",")
+        return column.cast(field.dataType).alias(field.name)
+
+    return df.select(*(bound(field) for field in schema.fields))
 
 
 def conform_actions(df: DataFrame) -> DataFrame:

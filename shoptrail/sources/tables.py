@@ -40,15 +40,22 @@ class Tables:
     """Lazy access to the input tables of one location.
 
     ``folder`` names a directory of ``<table>.parquet`` files; ``database``
-    names a catalog database instead.
+    names a catalog database instead. With both, tables that the database
+    does not hold come from the folder.
     """
 
     spark: SparkSession
     folder: str | None = None
     database: str | None = None
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | Tables) -> Tables:
+        """The tables of a folder; a ``Tables`` object is returned as it is."""
+        return source if isinstance(source, cls) else cls(spark, source)
+
     def __getitem__(self, name: str) -> DataFrame:
-        if self.database:
+        if self.database and (not self.folder
+                              or self.spark.catalog.tableExists(f"{self.database}.{name}")):
             return catalog_table(self.spark, self.database, name)
         if self.folder:
             return parquet_table(self.spark, self.folder, name)

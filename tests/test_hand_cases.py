@@ -7,6 +7,7 @@ import datetime as dt
 
 
 from shoptrail.functions import composite_key, epoch_ms_to_day, format_percent, split_id_list
+from pyspark.sql import functions as F
 from shoptrail.operators import ads, categories, funnel, regions
 from shoptrail.schema import RAW_ACTION_SCHEMA, AD_RECORD_SCHEMA
 
@@ -153,3 +154,25 @@ def test_ad_record_acceptance(spark):
     rejected = {r.offset for r in ads.ad_click_rejects(recs).collect()}
     assert rejected == {1, 2, 3, 4, 5, 7}
     assert {r.offset for r in ads.epoch_to_day(recs).collect()} == {0, 2, 3, 6, 8}
+
+
+def test_stored_arrays_read_as_comma_lists_and_columns_bind_by_name(spark):
+    from shoptrail.schema import conform_actions
+
+    row = _act("a", 1, page=2)
+    plain = _actions(spark, [row])
+    mixed = (plain.withColumn("order_category_ids", F.array(F.lit("4"), F.lit("9")))
+             .withColumn("pay_category_ids", F.array().cast("array<string>"))
+             .withColumn("page_id", F.col("page_id").cast("string")).withColumn("extra", F.lit(1)))
+    bound = conform_actions(mixed.select(*reversed(mixed.columns)))
+    assert bound.dtypes == conform_actions(plain).dtypes
+    got = bound.first()
+    assert (got.order_category_ids, got.pay_category_ids, got.page_id) == ("4,9", "", 2)
+    assert categories.category_counts(bound.withColumn("click_category_id", F.lit(-1))).count() == 2
+
+
+def test_percent_of_a_near_tie(spark):
+    # 1 / 800 is 0.125 percent; half to even on the decimal digits gives .12.
+    acts = _actions(spark, [_act(f"s{i}", 0, page=1) for i in range(799)]
+                    + [_act("t", 0, page=1), _act("t", 1, page=2)])
+    assert [r.rate for r in funnel.page_conversion(acts, [1, 2], "t").collect()] == [".12%"]

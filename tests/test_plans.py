@@ -65,13 +65,11 @@ def test_results_survive_repartitioning(spark):
     assert all(r.jumps <= visits[r.page_id] for r in jumps)
 
 
-def test_shuffle_joins_beyond_the_broadcast_bound(spark, monkeypatch):
-    """With every side over the bound and no runtime broadcast, the jobs take
-    shuffle joins and give the same rows."""
-    from shoptrail.operators import joins
+def test_jobs_without_broadcasts(spark):
+    """With broadcasts off, the jobs take shuffle joins and give the same rows,
+    and page transitions shuffle the log once and join nothing."""
     from tests.compare import assert_same, duck
 
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
     folder = data_dir("odd")
     con = duck(folder)
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
@@ -84,6 +82,10 @@ def test_shuffle_joins_beyond_the_broadcast_bound(spark, monkeypatch):
         assert_same(df, con, actions.COHORT_ACTIONS_SQL)
         assert_same(actions.area_product_top3(spark, folder), con, actions.AREA_PRODUCT_TOP3_SQL)
         assert_same(ads.anti_join_blacklist(spark, folder), con, ads.ANTI_JOIN_BLACKLIST_SQL)
+        moves = actions.page_conversion(spark, folder)
+        moves.collect()
+        final = plan_text(moves).split("== Initial Plan ==")[0]
+        assert final.count("SortMergeJoin") == 1 and "ReusedExchange" in final
     finally:
         for k, v in saved.items():
             if v is None:
