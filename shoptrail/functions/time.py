@@ -18,6 +18,12 @@ def _floor_div(x: Column, d: int) -> Column:
     return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("long")
 
 
+def wall_clock(text: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text as a time without a zone; null if it is none."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+
+
 def epoch_ms_to_timestamp(ms: str | Column) -> Column:
     ms = F.col(ms) if isinstance(ms, str) else ms
     return F.timestamp_millis(ms)

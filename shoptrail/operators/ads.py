@@ -111,6 +111,25 @@ def blacklist_promotion(clicks: DataFrame, threshold: int = BLOCK_THRESHOLD) ->
             .select("user_id").distinct())
 
 
+def billable_ad_clicks(records: DataFrame, blocked: DataFrame,
+                       threshold: int = BLOCK_THRESHOLD) -> DataFrame:
+    """Per day and ad the clicks delivered, the different ones, and the billable ones.
+
+    Records with the same value are one click delivered several times. No click
+    of a user on ``blocked``, or with ``threshold`` deliveries for one ad on one
+    day, is billable, whenever it happened.
+    """
+    once = records.groupBy("value").agg(F.count("*").alias("deliveries"))
+    counters = (parse_ad_records(once).where("accepted").groupBy(*COUNTER_KEY)
+                .agg(F.sum("deliveries").alias("deliveries"), F.count("*").alias("clicks")))
+    barred = (counters.where(F.col("deliveries") >= threshold).select("user_id")
+              .union(blocked.select("user_id")).distinct().withColumn("barred", F.lit(True)))
+    return (counters.join(barred, "user_id", "left").groupBy("day", "ad_id")
+            .agg(F.sum("deliveries").alias("deliveries"), F.sum("clicks").alias("clicks"),
+                 F.sum(F.when(F.col("barred"), 0).otherwise(F.col("clicks")))
+                 .alias("billable_clicks")))
+
+
 def daily_area_city_ad_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per (day, area, city name, ad); text compared exactly."""
     return (clicks.groupBy("day", "area", "city_name", "ad_id")

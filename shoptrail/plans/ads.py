@@ -94,6 +94,25 @@ BLACKLIST_PROMOTION_SQL = f"""WITH {_PARSE_CTE}
 SELECT DISTINCT user_id FROM clicks GROUP BY user_id, day, ad_id HAVING count(*) >= 100"""
 
 
+def billable_ad_clicks(spark: SparkSession, folder: str,
+                       params: ReportParams = MARCH_2026) -> DataFrame:
+    """Clicks that an advertiser can be billed for, per day and ad."""
+    t = Tables.of(spark, folder)
+    return ads.billable_ad_clicks(t.ad_records, t.blocked_users, params.block_threshold)
+
+
+BILLABLE_AD_CLICKS_SQL = f"""WITH {_PARSE_CTE},
+barred AS (SELECT user_id FROM blocked_users UNION
+           SELECT user_id FROM clicks GROUP BY user_id, day, ad_id HAVING count(*) >= 100),
+valued AS (SELECT day, f[5] AS ad_id, f[4] AS user_id, value
+           FROM (SELECT CAST(epoch_ms(ms) AS DATE) AS day, f, value FROM p
+                 WHERE dated AND len(f) >= 5 AND f[5] <> ''))
+SELECT day, ad_id, count(*) AS deliveries, count(DISTINCT value) AS clicks,
+       count(DISTINCT value) FILTER (WHERE user_id NOT IN (SELECT user_id FROM barred))
+         AS billable_clicks
+FROM valued GROUP BY day, ad_id"""
+
+
 def daily_area_city_ad_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ads.daily_area_city_ad_counts(_clicks(spark, folder))
 
