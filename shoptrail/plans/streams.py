@@ -20,6 +20,7 @@ from shoptrail.streaming import AVAILABLE_NOW
 from shoptrail.streaming.blacklist import start_blacklist_job
 from shoptrail.streaming.counts import start_daily_counts_job
 from shoptrail.streaming.ingest import read_ingested, start_ingest_job
+from shoptrail.streaming.trend import read_trend, start_trend_job
 
 TOPIC_TABLE = "ads_log.parquet"
 
@@ -93,3 +94,24 @@ def ad_click_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
                              trigger=AVAILABLE_NOW)
     query.awaitTermination()
     return read_ingested(spark, f"{root}/clicks")
+
+
+def ad_click_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ad's clicks per hour, renewed every ten minutes, beside the hour before."""
+    root = run_dir(spark, "ad-trend")
+    query = start_trend_job(_topic_stream(spark, folder), f"{root}/windows",
+                            f"{root}/checkpoint", trigger=AVAILABLE_NOW)
+    query.awaitTermination()
+    return read_trend(spark, f"{root}/windows")
+
+
+AD_CLICK_TREND_STREAM_SQL = """WITH r AS (SELECT string_split(value, ',') AS f FROM ads_log),
+clicks AS (SELECT epoch_ms(TRY_CAST(f[1] AS BIGINT)) AS t, f[5] AS ad_id FROM r
+           WHERE regexp_full_match(f[1], '[0-9]+') AND len(f) >= 5 AND f[5] <> ''),
+windows AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, t) - to_minutes(10 * s) AS window_start, ad_id,
+         count(*) AS click_count
+  FROM clicks, range(6) r(s) WHERE t IS NOT NULL GROUP BY ALL)
+SELECT w.window_start, w.ad_id, w.click_count, coalesce(p.click_count, 0) AS previous_count
+FROM windows w LEFT JOIN windows p
+  ON p.ad_id = w.ad_id AND p.window_start = w.window_start - INTERVAL 1 HOUR"""

@@ -22,7 +22,8 @@ CLICK_COLUMNS, REJECT_COLUMNS = ([field.split()[0] for field in schema.split(",
                                  for schema in (CLICK_SCHEMA, REJECT_SCHEMA))
 
 
-def _append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's rows to its own folder of ``path``, replacing it."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
@@ -39,8 +40,8 @@ def start_ingest_job(records: DataFrame, clicks_path: str, rejects_path: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _append_batch(batch.where("accepted").select(*CLICK_COLUMNS), clicks_path, batch_id)
-        _append_batch(batch.where("NOT accepted").select(*REJECT_COLUMNS), rejects_path,
+        append_batch(batch.where("accepted").select(*CLICK_COLUMNS), clicks_path, batch_id)
+        append_batch(batch.where("NOT accepted").select(*REJECT_COLUMNS), rejects_path,
                       batch_id)
         batch.unpersist()
 

@@ -11,6 +11,7 @@ from shoptrail.sources.ad_topic import ad_record_stream
 from shoptrail.streaming import AVAILABLE_NOW
 from shoptrail.streaming.counts import start_daily_counts_job
 from shoptrail.streaming.ingest import read_ingested, read_quarantine, start_ingest_job
+from shoptrail.streaming.trend import read_trend, start_trend_job
 from tests.compare import rows_of_spark
 from tests.test_blacklist import _records, _spark_records, _write_hour_files
 
@@ -62,6 +63,22 @@ def test_running_counts_equal_batch_counts_across_restarts(spark):
     assert spark.read.parquet(st.counters_path(root)).select("write_id").distinct().count() == 6
 
 
+def test_trend_does_not_depend_on_batches_or_restarts(spark):
+    rows = _records(11)
+    work, source = _folders("trend-test-")
+
+    def run(name, files):
+        stream = ad_record_stream(spark, folder=source, max_files_per_trigger=files)
+        start_trend_job(stream, os.path.join(work, name), os.path.join(work, f"{name}-ck"),
+                        trigger=AVAILABLE_NOW).awaitTermination()
+        return rows_of_spark(read_trend(spark, os.path.join(work, name)))
+
+    _write_hour_files(source, rows, [0, 1, 3])
+    run("parts", 1)
+    _write_hour_files(source, rows, [2, 4, 5])
+    assert run("parts", 2) == run("whole", 10) != {}
+
+
 def test_stream_jobs_read_a_topic_stored_as_a_folder_or_empty(spark):
     work = tempfile.mkdtemp(prefix="folder-topic-test-")
     recs = _spark_records(spark, _records(4))
