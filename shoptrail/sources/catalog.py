@@ -41,3 +41,12 @@ def read_table(spark: SparkSession, database: str, table: str,
     (partition columns are stored last)."""
     df = spark.table(f"{_ident(database)}.{_ident(table)}")
     return df.select(*columns) if columns else df
+
+
+def replace_partition(df: DataFrame, database: str, table: str, column: str, value: str) -> None:
+    """Replace the rows of ``database.table`` with ``value`` in its only partition
+    column; ``df`` holds the other columns in the table's order. Without any row
+    the partition is left empty."""
+    text = value.replace("\\", "\\\\").replace("'", "\\'")
+    df.sparkSession.sql(f"INSERT OVERWRITE TABLE {_ident(database)}.{_ident(table)} "
+                        f"PARTITION ({_ident(column)} = '{text}') SELECT * FROM {{rows}}", rows=df)

@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ingest import type_actions
-from shoptrail.plans import reports
+from shoptrail.plans import nightly, reports
 from shoptrail.schema import RAW_ACTION_SCHEMA, TYPED_ACTION_SCHEMA
+from shoptrail.session import run_dir
 from shoptrail.sources import catalog
 from shoptrail.sources.jdbc import (
     JdbcTarget,
@@ -135,3 +136,32 @@ def test_report_run_writes_every_report(spark):
         written = catalog.read_table(spark, "run_test", table)
         assert rows_of_spark(written) == rows_of_spark(job(spark, folder)), table
         assert got[table] == written.count()
+
+
+def test_a_day_loaded_again_replaces_itself_and_bad_rows_are_kept_apart(spark):
+    # Made-up rows: two good ones, a bad time, a bad day and no day.
+    columns = "date string, action_time string, session_id string, click_category_id long"
+    rows = [("2026-03-05", "2026-03-05 10:00:00", "a", 1), ("2026-03-06", "2026-03-05 10:00:00", "b", 2),
+            ("2026-03-06", "soon", "c", 3), ("it's", "2026-03-05 10:00:00", "d", 4),
+            (None, "2026-03-05 10:00:00", "e", 5)]
+    given = spark.createDataFrame(rows, columns)
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_ACTION_SCHEMA.fields
+               if f.name not in given.columns]
+    landed = given.select("*", *missing)
+    catalog.create_database(spark, "nightly_test", run_dir(spark, "nightly-test"))
+    nightly.create_tables(spark, "nightly_test")
+
+    def stored(table):
+        return sorted((str(r["date"]), r["session_id"])
+                      for r in spark.table(f"nightly_test.{table}").collect())
+
+    for day in ("2026-03-05", "2026-03-06", "it's", nightly.NO_DAY, "2026-03-06"):
+        nightly.load_day(landed, day, "nightly_test")
+    assert stored(nightly.ACTIONS) == [("2026-03-05", "a"), ("2026-03-06", "b")]
+    assert stored(nightly.QUARANTINE) == [("2026-03-06", "c"), ("it's", "d"), ("none", "e")]
+    nightly.load_day(landed.where("session_id = 'a'"), "2026-03-06", "nightly_test")
+    assert stored(nightly.ACTIONS) == [("2026-03-05", "a")]
+    for day in ("2026-03-05", "2026-03-06"):
+        nightly.report_week(spark, day, "nightly_test")
+    assert [(str(r.report_date), r.place, r.category_id)
+            for r in spark.table(f"nightly_test.{nightly.WEEKLY}").collect()] == [("2026-03-05", 1, "1")]
