@@ -35,6 +35,7 @@ LAST_EPOCH_MS = 9_223_372_036_854_775
 CLICK_COLUMNS = ["partition", "offset", "click_time", "day", "area", "city_name",
                  "user_id", "ad_id"]
 COUNTER_KEY = ["user_id", "day", "ad_id"]
+BEFORE_ALL = -1  # less than any batch id
 
 
 def _fields() -> Column:
@@ -155,8 +156,8 @@ def with_hourly_batches(records: DataFrame) -> DataFrame:
     return records.withColumn("batch_id", hour_index("timestamp"))
 
 
-def replay_counters(clicks: DataFrame, blocked: DataFrame,
-                    threshold: int = BLOCK_THRESHOLD) -> DataFrame:
+def replay_counters(clicks: DataFrame, blocked: DataFrame, threshold: int = BLOCK_THRESHOLD,
+                    earlier: DataFrame | None = None) -> DataFrame:
     """The blacklist job over batched clicks, in closed form.
 
     ``clicks`` carries a ``batch_id``. Until a user is blocked every click of
@@ -169,7 +170,8 @@ def replay_counters(clicks: DataFrame, blocked: DataFrame,
     Returns the counters each batch changed, with their totals after it
     (``batch_id``, ``user_id``, ``day``, ``ad_id``, ``click_count``) and the
     user's ``blocked_batch`` (null if never blocked). Users on ``blocked``
-    are dropped from the start.
+    are dropped from the start. ``earlier`` counters, of batches before these,
+    are what the totals start from.
 
     Only aggregated rows are shuffled by user, once: that partitioning also
     clusters each (user, day, ad), so both windows run without another
@@ -178,16 +180,21 @@ def replay_counters(clicks: DataFrame, blocked: DataFrame,
     """
     live = anti_join_blacklist(clicks, blocked)
     per_batch = (live.groupBy(*COUNTER_KEY, "batch_id")
-                 .agg(F.count(F.lit(1)).alias("batch_clicks"))
-                 .repartition("user_id"))
+                 .agg(F.count(F.lit(1)).alias("batch_clicks")))
+    if earlier is not None:
+        before = earlier.join(blocked.select("user_id"), "user_id", "left_anti")
+        per_batch = per_batch.union(before.select(
+            *COUNTER_KEY, F.lit(BEFORE_ALL).alias("batch_id"), "click_count"))
+    per_batch = per_batch.repartition("user_id")
     key_w = (Window.partitionBy(*COUNTER_KEY).orderBy("batch_id")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     user_w = Window.partitionBy("user_id")
     running = per_batch.withColumn("click_count", F.sum("batch_clicks").over(key_w))
     flagged = running.withColumn("blocked_batch", F.min(
         F.when(F.col("click_count") >= F.lit(threshold), F.col("batch_id"))).over(user_w))
-    return (flagged.where(F.col("blocked_batch").isNull()
-                          | (F.col("batch_id") <= F.col("blocked_batch")))
+    return (flagged.where((F.col("batch_id") > BEFORE_ALL)
+                          & (F.col("blocked_batch").isNull()
+                             | (F.col("batch_id") <= F.col("blocked_batch"))))
             .select("batch_id", *COUNTER_KEY, "click_count", "blocked_batch"))
 
 

@@ -15,6 +15,8 @@ from shoptrail.session import run_dir
 from shoptrail.sources import state_tables as st
 from shoptrail.sources.tables import Tables
 
+REPLAY_HOURS = 15 * 24  # hourly batches that a replay works out at once
+
 _PARSE_CTE = """r AS (
   SELECT "partition", "offset", "timestamp", value, string_split(value, ',') AS f FROM ads_log),
 p AS (
@@ -162,33 +164,45 @@ SELECT "partition", "offset", user_id, day, ad_id
 FROM live LEFT JOIN blocked_at USING (user_id) WHERE b IS NULL OR batch_id <= b"""
 
 
-def ad_state_tables(spark: SparkSession, folder: str,
-                    params: ReportParams = MARCH_2026) -> DataFrame:
+def replay_range(clicks: DataFrame, root: str, first: int, last: int, write_id: int,
+                 threshold: int = ads.BLOCK_THRESHOLD) -> None:
+    """Publish the hourly batches ``first`` to ``last`` of ``clicks`` as one write.
+
+    It starts from the counters and the blacklist published before ``first``, so
+    running a range again leaves the same tables.
+    """
+    spark = clicks.sparkSession
+    changed = ads.replay_counters(clicks.where(F.col("batch_id").between(first, last)),
+                                  st.read_blacklist(spark, root, upto=first - 1), threshold,
+                                  st.read_counters(spark, root, upto=first - 1))
+    st.write_counters(changed, root, write_id)
+    newly = (st.changed_counters(spark, root, write_id).where(F.col("click_count") >= threshold)
+             .groupBy("user_id").agg(F.min("batch_id").alias("batch_id")))
+    st.write_blacklist(newly, root, write_id)
+
+
+def ad_state_tables(spark: SparkSession, folder: str, params: ReportParams = MARCH_2026,
+                    hours: int = REPLAY_HOURS) -> DataFrame:
     """Publish the replayed blacklist job's counters and blacklist per hourly batch.
 
-    Every batch's changed counters are written under its batch id in one
-    distributed write; the blacklist additions (the starting list under batch
-    -1) are then derived from the written counter table, which cuts the
-    lineage. The result is the counter table read back as of the last batch.
+    The topic is replayed in ranges of ``hours`` batches, each continuing from
+    the published tables. Every changed counter and blocked user is written
+    under its own batch id (the starting list under batch -1). The result is the
+    counter table read back as of the last batch.
     """
     t = Tables.of(spark, folder)
-    threshold = params.block_threshold
-    changed = ads.replay_counters(_hourly_clicks(t), t.blocked_users, threshold)
+    clicks = _hourly_clicks(t)
     root = run_dir(spark, "ad-state")
     st.create_state_tables(spark, root)
     st.write_blacklist(t.blocked_users, root, st.START_BATCH, batch_id=st.START_BATCH)
-    st.write_counters(changed, root, REPLAY_WRITE)
-    published = spark.read.schema(st.COUNTER_SCHEMA).parquet(st.counters_path(root))
-    newly = (published.where(F.col("click_count") >= F.lit(threshold))
-             .groupBy("user_id").agg(F.min("batch_id").alias("batch_id")))
-    st.write_blacklist(newly, root, REPLAY_WRITE)
+    first, last = (ads.with_hourly_batches(t.ad_records)
+                   .agg(F.min("batch_id"), F.max("batch_id")).first())
+    if first is not None:
+        for write_id, start in enumerate(range(first, last + 1, hours)):
+            replay_range(clicks, root, start, start + hours - 1, write_id, params.block_threshold)
     return st.read_counters(spark, root)
 
 
-# Write id of a bulk replay in the state tables (streaming writes use their
-# micro-batch ids).
-REPLAY_WRITE = 0
-
 AD_STATE_TABLES_SQL = f"""WITH {_REPLAY_CTE}
 SELECT user_id, day, ad_id, sum(n) AS click_count
 FROM per_batch LEFT JOIN blocked_at USING (user_id) WHERE b IS NULL OR batch_id <= b

@@ -15,6 +15,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 from shoptrail.operators import ads
+from shoptrail.plans.ads import replay_range
 from shoptrail.schema import AD_RECORD_SCHEMA
 from shoptrail.sources import state_tables as st
 from shoptrail.sources.ad_topic import ad_record_stream
@@ -98,6 +99,23 @@ def test_closed_form_matches_sequential_model(spark):
         assert promoted | set(blocked) == blacklist
 
 
+def test_replay_in_ranges_continues_from_the_published_tables(spark):
+    rows = _records(4, hot=0.35)
+    _, counters, blacklist = _model(rows, ["u4"])
+    root = tempfile.mkdtemp(prefix="range-test-")
+    st.create_state_tables(spark, root)
+    st.write_blacklist(spark.createDataFrame([("u4",)], "user_id string"), root, st.START_BATCH,
+                       batch_id=st.START_BATCH)
+    clicks, first = _batched_clicks(_spark_records(spark, rows)), int(START.timestamp()) // 3600
+    for write_id in (0, 1, 2, 2):   # the last range runs twice
+        start = first + 2 * write_id
+        replay_range(clicks, root, start, start + 1 if write_id < 2 else start + 99, write_id,
+                     THRESHOLD)
+    assert {(r.user_id, r.day, r.ad_id): r.click_count
+            for r in st.read_counters(spark, root).collect()} == counters
+    assert {r.user_id for r in st.read_blacklist(spark, root).collect()} == blacklist
+
+
 def _write_hour_files(folder, rows, hours):
     """One Parquet file per hour, with increasing modification times."""
     schema = pa.schema([("topic", pa.string()), ("partition", pa.int32()),
@@ -153,7 +171,7 @@ def test_processing_a_batch_twice_leaves_the_same_tables(spark):
 
 def test_replay_counters_never_ship_raw_clicks_per_user(spark):
     recs = _spark_records(spark, _records(3))
-    bl = spark.createDataFrame([("u4",)], "user_id string")
+    bl = spark.sql("SELECT 'u4' AS user_id")   # of known size, as a stored list is
     plan = plan_text(ads.replay_counters(_batched_clicks(recs), bl))
     # Partial aggregation before the first shuffle; the user shuffle sees counts.
     assert "partial_count" in plan
