@@ -1,9 +1,9 @@
-"""Token ids of whole texts, encoded word by word with a tokenizer file.
+"""Token ids of whole texts, encoded with a tokenizer file.
 
-Meant for tokenizers that drop white space and never merge across it: the ids
-of a text are then those of its words, one after another. Each distinct word is
-encoded once per worker, which is many times faster than encoding every text
-when words repeat.
+With a tokenizer that drops white space and ignores case, the ids of a text are
+those of its words, one after another. Each distinct word is then encoded once
+per worker, which is many times faster than encoding every text when words
+repeat. With any other tokenizer every text is encoded as a whole.
 """
 
 from __future__ import annotations
@@ -31,9 +31,15 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        both, one, other = map(self._ids, ("Ab, \n cD", "ab,", "cd"))
+        self.by_word = both == one + other
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[bytes, bytes] = {}
 
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
+                        "<u4").tobytes()
+
     def _encode(self, words: list[bytes]) -> None:
         """Add the ids of ``words`` to the stored parts."""
         plain = [w for w in words if _MARK.encode() not in w]
@@ -46,8 +52,7 @@ class WordEncoder:
             for word, a, b in zip(some, starts, ends, strict=True):
                 self.parts[word] = ids[a:b].tobytes()
         for word in set(words).difference(plain):
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            self.parts[word] = np.array(ids, "<u4").tobytes()
+            self.parts[word] = self._ids(word.decode())
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self.known) + len(words) > CACHE_WORDS:
@@ -56,7 +61,7 @@ class WordEncoder:
         split = {}
         for word in words:
             stem = word.rstrip(_ENDINGS)
-            if len(stem) == len(word) or not stem.decode()[-1:].isalpha():
+            if len(stem) == len(word) or not stem.decode().lower()[-1:].isalpha():
                 stem = word
             ending = word[len(stem):]
             if stem.isascii() and b"|" not in stem:
@@ -70,6 +75,9 @@ class WordEncoder:
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; a null text is empty."""
         for text in texts:
+            if not self.by_word:
+                yield self._ids(text or "")
+                continue
             words = (text or "").encode().split()
             new = set(words).difference(self.known)
             if new:

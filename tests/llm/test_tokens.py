@@ -1,5 +1,6 @@
 """Token ids, token files and packing: exact round trips on invented and stored texts."""
 
+import os
 import random
 import zlib
 
@@ -11,7 +12,7 @@ from shoptrail.session import run_dir
 
 ODD = ["", None, "a<|endoftext|>, b", "<|ENDOFTEXT|>", "J̌ x it's. dogs'll, a\x01b c\x01",
        "É́t ﬁ Straße ΑΣ ΑΣ. 12,345.67% \x1c   x　y", "don't!!! 'S THEY'RE, (a)... “hi”, hi”. '.",
-       "ä. Ä, é. 5. !.", "|a| A| a|.", "\x00 a\x00. ", "\x01", "x" * 5000, "word " * 30_000]
+       "ä. Ä, é. 5. !.", "|a| A| a|.", "İ* İ$. İ,", "\x00 a\x00. ", "\x01", "x" * 5000, "word " * 30_000]
 
 
 def ids_of(tokenizer, texts, end):
@@ -32,6 +33,13 @@ def test_words_give_the_ids_of_whole_texts(tokenizer, monkeypatch):
         ids[:-1] for ids in ids_of(tokenizer, ODD, 0)]
 
 
+def test_other_tokenizers_encode_whole_texts(tokenizer):
+    cased = os.path.join(os.path.dirname(tokenizer), "byte_bpe_50k.json")
+    found = list(tokens.WordEncoder(cased).encode(ODD))
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [
+        ids[:-1] for ids in ids_of(cased, ODD, 0)]
+
+
 def test_files_round_trip(spark, tokenizer):
     rows = [(len(ODD) - i, text) for i, text in enumerate(ODD)] + [(3, "twice"), (None, "first")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
