@@ -7,38 +7,27 @@ Both tables live under one root folder:
 * ``blacklist`` -- ``user_id, batch_id``: the users a batch blocked; the
   starting list sits under batch ``-1``.
 
-Rows are stored in one directory per write, ``write_id=<n>``: a streaming
-job writes each micro-batch under its own batch id, and a bulk replay writes
-all of its batches at once. A write replaces its directory (dynamic partition
-overwrite), so writing one batch twice -- a retried or replayed batch --
-leaves the same table, and a bulk write of hundreds of batches costs one
-directory rather than hundreds. Readers take the latest counter per key and
-the union of blacklist additions, optionally only up to a batch id: the
-snapshot the next batch is filtered by.
+Rows are stored in one folder per write, ``write_id=<n>``. A bulk replay writes
+many batches at once; a streaming job writes each micro-batch to one of a fixed
+number of folders in turn, and :func:`merge_state` keeps what they held before
+(:mod:`shoptrail.sources.batch_tables`). A write replaces its folder, so writing
+one batch twice leaves the same table. Readers take the latest counter per key
+and the union of blacklist additions, optionally only up to a batch id: the
+snapshot the next batch is filtered by. After a merge, counters can be read as
+of batches since then only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoptrail.operators.ads import COUNTER_KEY
+from shoptrail.sources.batch_tables import create_table, merge_latest, read_table, write_folder
 
 START_BATCH = -1
-COUNTER_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("day", T.DateType()),
-    T.StructField("ad_id", T.StringType()),
-    T.StructField("click_count", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("write_id", T.LongType()),
-])
-BLACKLIST_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("write_id", T.LongType()),
-])
+COUNTER_SCHEMA = "user_id string, day date, ad_id string, click_count long"
+BLACKLIST_SCHEMA = "user_id string"
 
 
 def counters_path(root: str) -> str:
@@ -52,17 +41,26 @@ def blacklist_path(root: str) -> str:
 def _write(df: DataFrame, path: str, write_id: int, batch_id: int | None) -> None:
     if batch_id is not None:
         df = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    # A rebalance lets AQE size the output files and split a heavy write.
-    (df.withColumn("write_id", F.lit(write_id).cast("long")).hint("rebalance")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("write_id").parquet(path))
+    write_folder(df, path, write_id)
 
 
 def create_state_tables(spark: SparkSession, root: str) -> None:
     """Make both tables exist (empty) so readers work before the first batch."""
-    for schema, path in ((COUNTER_SCHEMA, counters_path(root)),
-                         (BLACKLIST_SCHEMA, blacklist_path(root))):
-        spark.createDataFrame([], schema).write.mode("append").partitionBy("write_id").parquet(path)
+    create_table(spark, counters_path(root), COUNTER_SCHEMA)
+    create_table(spark, blacklist_path(root), BLACKLIST_SCHEMA)
+
+
+def _latest_counters(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy(*COUNTER_KEY)
+            .agg(F.max_by("click_count", "batch_id").alias("click_count"),
+                 F.max("batch_id").alias("batch_id")))
+
+
+def merge_state(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Call before micro-batch ``batch_id`` reads or writes the tables."""
+    merge_latest(spark, counters_path(root), COUNTER_SCHEMA, batch_id, _latest_counters)
+    merge_latest(spark, blacklist_path(root), BLACKLIST_SCHEMA, batch_id,
+                 lambda rows: rows.groupBy("user_id").agg(F.min("batch_id").alias("batch_id")))
 
 
 def write_counters(changed: DataFrame, root: str, write_id: int,
@@ -82,22 +80,21 @@ def write_blacklist(users: DataFrame, root: str, write_id: int,
 
 def read_counters(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
     """The counter table as of batch ``upto`` (default: the latest batch)."""
-    rows = spark.read.schema(COUNTER_SCHEMA).parquet(counters_path(root))
+    rows = read_table(spark, counters_path(root), COUNTER_SCHEMA)
     if upto is not None:
         rows = rows.where(F.col("batch_id") <= F.lit(upto))
-    return (rows.groupBy(*COUNTER_KEY)
-            .agg(F.max_by("click_count", "batch_id").alias("click_count")))
+    return _latest_counters(rows).drop("batch_id")
 
 
 def changed_counters(spark: SparkSession, root: str, write_id: int) -> DataFrame:
     """The counters that one write changed."""
-    return (spark.read.schema(COUNTER_SCHEMA).parquet(counters_path(root))
+    return (read_table(spark, counters_path(root), COUNTER_SCHEMA)
             .where(F.col("write_id") == F.lit(write_id)))
 
 
 def read_blacklist(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
     """Blocked users as of batch ``upto`` (default: all batches), each once."""
-    rows = spark.read.schema(BLACKLIST_SCHEMA).parquet(blacklist_path(root))
+    rows = read_table(spark, blacklist_path(root), BLACKLIST_SCHEMA)
     if upto is not None:
         rows = rows.where(F.col("batch_id") <= F.lit(upto))
     return rows.select("user_id").distinct()

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.operators.ads import (
     BLOCK_THRESHOLD, anti_join_blacklist, daily_ad_click_counts, parse_ad_clicks)
 from shoptrail.sources import state_tables as st
+from shoptrail.sources.batch_tables import folder_of
 from shoptrail.streaming import CONTINUOUS
 
 
@@ -45,16 +46,18 @@ def process_batch(root: str, threshold: int = BLOCK_THRESHOLD,
     """
 
     def process(records: DataFrame, batch_id: int) -> None:
-        spark = records.sparkSession
+        spark, folder = records.sparkSession, folder_of(batch_id)
+        st.merge_state(spark, root, batch_id)
         blocked = st.read_blacklist(spark, root, upto=batch_id - 1)
         if listed:
             blocked = blocked.union(listed().select("user_id"))
         clicks = anti_join_blacklist(parse_ad_clicks(records), blocked)
         earlier = st.read_counters(spark, root, upto=batch_id - 1)
-        st.write_counters(updated_counters(clicks, earlier), root, batch_id, batch_id=batch_id)
-        reached = (st.changed_counters(spark, root, batch_id)
-                   .where(F.col("click_count") >= F.lit(threshold)).select("user_id").distinct())
-        st.write_blacklist(reached, root, batch_id, batch_id=batch_id)
+        st.write_counters(updated_counters(clicks, earlier), root, folder, batch_id=batch_id)
+        reached = (st.changed_counters(spark, root, folder)
+                   .where((F.col("batch_id") == batch_id) & (F.col("click_count") >= threshold))
+                   .select("user_id").distinct())
+        st.write_blacklist(reached, root, folder, batch_id=batch_id)
 
     return process
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.ads import daily_ad_click_counts, parse_ad_clicks
 from shoptrail.sources import state_tables as st
+from shoptrail.sources.batch_tables import folder_of
 from shoptrail.streaming import CONTINUOUS
 
 
@@ -23,7 +24,8 @@ def start_daily_counts_job(records: DataFrame, root: str, checkpoint: str,
     counts = daily_ad_click_counts(parse_ad_clicks(records))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        st.write_counters(changed, root, batch_id, batch_id=batch_id)
+        st.merge_state(changed.sparkSession, root, batch_id)
+        st.write_counters(changed, root, folder_of(batch_id), batch_id=batch_id)
 
     return (counts.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint)

@@ -1,7 +1,7 @@
 """Clicks per ad in sliding hours over the ad-click stream.
 
-Each batch publishes the window counts that it changed, in one folder that a
-retried batch replaces. Counts only grow, so the largest published one is the
+Each batch publishes the window counts that it changed; a retried batch replaces
+them (:mod:`shoptrail.sources.batch_tables`). Counts only grow, so the largest published one is the
 present one. Late clicks count in the windows of their own click time however
 late they come; for that no window ever expires, and the state (one row per
 window and ad) stays in the checkpointed state store.
@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.ads import parse_ad_clicks
+from shoptrail.sources.batch_tables import create_table, merge_latest, read_table, write_batch
 from shoptrail.streaming import CONTINUOUS
-from shoptrail.streaming.ingest import append_batch
 
 WINDOW_SCHEMA = "window_start timestamp, ad_id string, click_count long"
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("window_start", "ad_id")
+            .agg(F.max("click_count").alias("click_count"), F.max("batch_id").alias("batch_id")))
+
+
 def start_trend_job(records: DataFrame, path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Start the job; changed window counts go to ``path``."""
@@ -27,18 +32,21 @@ def start_trend_job(records: DataFrame, path: str, checkpoint: str,
               .groupBy(F.window("click_time", "1 hour", "10 minutes"), "ad_id")
               .agg(F.count("*").alias("click_count"))
               .select(F.col("window.start").alias("window_start"), "ad_id", "click_count"))
-    (records.sparkSession.createDataFrame([], f"{WINDOW_SCHEMA}, batch_id long")
-     .write.mode("append").partitionBy("batch_id").parquet(path))
+    create_table(records.sparkSession, path, WINDOW_SCHEMA)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        merge_latest(changed.sparkSession, path, WINDOW_SCHEMA, batch_id, _latest)
+        write_batch(changed, path, batch_id)
+
     return (counts.writeStream.outputMode("update")
-            .foreachBatch(lambda changed, batch_id: append_batch(changed, path, batch_id))
+            .foreachBatch(publish)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or CONTINUOUS)).start())
 
 
 def read_trend(spark: SparkSession, path: str) -> DataFrame:
     """Each ad's clicks per window, and in the hour before it (0 if none)."""
-    counts = (spark.read.schema(WINDOW_SCHEMA).parquet(path)
-              .groupBy("window_start", "ad_id").agg(F.max("click_count").alias("click_count")))
+    counts = _latest(read_table(spark, path, WINDOW_SCHEMA)).drop("batch_id")
     # A window's count is also the previous count of the window an hour later.
     own = counts.withColumn("previous_count", F.lit(0).cast("long"))
     later = counts.select((F.col("window_start") + F.expr("INTERVAL 1 HOUR")), "ad_id",

@@ -6,11 +6,13 @@ import tempfile
 from shoptrail.operators import ads
 from shoptrail.plans import ads as ads_plans
 from shoptrail.plans import streams
+from shoptrail.sources import batch_tables as bt
 from shoptrail.sources import state_tables as st
 from shoptrail.sources.ad_topic import ad_record_stream
 from shoptrail.streaming import AVAILABLE_NOW
+from shoptrail.streaming.blacklist import process_batch
 from shoptrail.streaming.counts import start_daily_counts_job
-from shoptrail.streaming.ingest import read_ingested, read_quarantine, start_ingest_job
+from shoptrail.streaming.ingest import CLICK_SCHEMA, read_ingested, read_quarantine, start_ingest_job
 from shoptrail.streaming.trend import read_trend, start_trend_job
 from tests.compare import rows_of_spark
 from tests.test_blacklist import _records, _spark_records, _write_hour_files
@@ -79,6 +81,36 @@ def test_trend_does_not_depend_on_batches_or_restarts(spark):
     assert run("parts", 2) == run("whole", 10) != {}
 
 
+def test_merging_bounds_the_folders_and_survives_retries(spark, monkeypatch):
+    monkeypatch.setattr(bt, "MERGE_EVERY", 2)
+    rows = _records(7)
+    recs, hours = _spark_records(spark, rows), []
+    work, source = _folders("merge-test-")
+    _write_hour_files(source, rows, range(6))
+    for name in sorted(os.listdir(source)):
+        hours.append(spark.read.schema(recs.schema).parquet(os.path.join(source, name)))
+    root, clicks = os.path.join(work, "state"), os.path.join(work, "clicks")
+    st.create_state_tables(spark, root)
+    bt.create_table(spark, clicks, CLICK_SCHEMA)
+    process = process_batch(root, threshold=3)
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5):   # two batches run again, just after a merge
+        process(hours[batch_id], batch_id)
+        bt.merge_appended(spark, clicks, CLICK_SCHEMA, batch_id)
+        bt.write_batch(ads.parse_ad_clicks(hours[batch_id]), clicks, batch_id)
+    assert (rows_of_spark(bt.read_appended(spark, clicks, CLICK_SCHEMA))
+            == rows_of_spark(ads.parse_ad_clicks(recs)))
+    for path in (st.counters_path(root), st.blacklist_path(root)):
+        assert len([n for n in os.listdir(path) if n.startswith("write_id=")]) <= 4
+
+    monkeypatch.setattr(bt, "MERGE_EVERY", 100)
+    plain = os.path.join(work, "never-merged")
+    st.create_state_tables(spark, plain)
+    for batch_id, records in enumerate(hours):
+        process_batch(plain, threshold=3)(records, batch_id)
+    for read in (st.read_counters, st.read_blacklist):
+        assert rows_of_spark(read(spark, root)) == rows_of_spark(read(spark, plain)) != {}
+
+
 def test_stream_jobs_read_a_topic_stored_as_a_folder_or_empty(spark):
     work = tempfile.mkdtemp(prefix="folder-topic-test-")
     recs = _spark_records(spark, _records(4))
