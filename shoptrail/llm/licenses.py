@@ -3,7 +3,8 @@
 Sentences are normalised and looked up among known licence sentences; the
 identifiers found, in order, are then matched against licence rules, the most
 specific first. Matched sentences are used up, so a later rule cannot claim
-them again. Copyright lines are skipped, as they differ in every notice.
+them again. Copyright lines are skipped, as they differ in every notice, and so is
+"All rights reserved" where a grant follows it.
 """
 
 from __future__ import annotations
@@ -72,8 +73,21 @@ RULES = [
 # Every known sentence holds one of these words.
 ANY_NOTICE = r"(?i)licen|permission|permitted|redistribut|warranty|endorse|public\s+domain|rights\s+reserved"
 # A sentence ends at these marks before white space; "2.0" does not end one,
-# nor does "v." before its number.
-_SENTENCE_END = r"(?<!\bv)[.!?:;]+(?=\s|$)"
+# nor does "v." before its number or "Inc." before "nor".
+_SENTENCE_END = r"(?<!\bv)[.!?:;]+(?=\s|$)(?![^A-Za-z0-9]*nor\b)"
+# So does it at a line without words, such as the bare "#" of a comment.
+_PARAGRAPH_END = r"\n[^A-Za-z0-9\n]*(?=\n)"
+# Who holds the copyright, up to the end of the line or a reservation of rights.
+# Wrapped clauses may begin a line with "copyright notice" or "copyright holder".
+_COPYRIGHT = (r"(?im)^[^a-z0-9\n(©]*(?:copyright\b(?!\s+(?:notice|holder|owner|law|and\s+permission))"
+              r"|(?:\(c\)|©)\s*[0-9]{4}).*?(?=all\x20rights\x20reserved|$)")
+_RESERVED_BEFORE_GRANT = (
+    r"(?i)all\s+rights\s+reserved(?=[^a-z0-9]*(?:permission\s+(?:is|to)\b|redistribution\s+and\s+use"
+    r"|(?:licensed|released)\s+under|this\s+(?:program|library|software|file|source|work)\b))"
+)
+# These clauses name the holder, who differs in every notice.
+_ENDORSE = (r"^(?:neither )?the names? of .+ may (?:not )?be used to endorse or promote products "
+            r"derived from this software without (?:specific )?(?:prior )?written permission$")
 
 
 def normalised(text: str) -> str:
@@ -83,8 +97,9 @@ def normalised(text: str) -> str:
 
 def _sentence_ids(text: Column, pattern: str) -> Column:
     """Identifiers of the known sentences among the parts of ``text``, in order."""
-    plain = F.transform(F.split(text, pattern), lambda part: F.trim(
-        F.regexp_replace(F.lower(part), "[^a-z0-9]+", " ")))
+    plain = F.transform(F.split(text, pattern), lambda part: F.regexp_replace(F.trim(
+        F.regexp_replace(F.lower(part), "[^a-z0-9]+", " ")),
+        _ENDORSE, normalised(SENTENCES["bsd-endorse"])))
     known = F.create_map(*(F.lit(value) for name, sentence in SENTENCES.items()
                            for value in (normalised(sentence), name)))
     return F.filter(F.transform(plain, lambda sentence: F.try_element_at(known, sentence)),
@@ -109,16 +124,21 @@ def _matched_licences(ids: Column) -> Column:
 
 
 def with_licences(docs: DataFrame) -> DataFrame:
-    """``docs`` plus ``licence_sentences`` (identifiers in order) and ``licences``.
+    """``docs`` plus ``licence_sentences`` and ``licences``.
 
-    Notices are read both with lines joined, as in wrapped headers, and line by
-    line. Null and empty texts have neither; existing columns of these names
-    are replaced.
+    Notices are read both line by line and with the lines of a paragraph
+    joined, as licence texts are wrapped. The identifiers of the sentences are
+    in order, those found only in joined lines last. Null and empty texts have
+    neither; existing columns of these names are replaced.
     """
     text = F.col("text")
     none = F.array().cast("array<string>")
-    joined, by_line = (F.when(text.rlike(ANY_NOTICE), _sentence_ids(text, pattern)).otherwise(none)
-                       for pattern in (_SENTENCE_END, rf"{_SENTENCE_END}|\n"))
-    return (docs.withColumn("licence_sentences", by_line)
-            .withColumn("licences", F.array_sort(F.array_distinct(F.concat(
-                _matched_licences(joined), _matched_licences(F.col("licence_sentences")))))))
+    plain = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT, "\n\n"), _RESERVED_BEFORE_GRANT, "")
+    joined, by_line = (F.when(text.rlike(ANY_NOTICE), _sentence_ids(plain, pattern)).otherwise(none)
+                       for pattern in (rf"{_SENTENCE_END}|{_PARAGRAPH_END}", rf"{_SENTENCE_END}|\n"))
+    found = docs.withColumns({"licence_sentences": by_line, "licences": joined})
+    return found.withColumns({
+        "licence_sentences": F.concat("licence_sentences",
+                                      F.array_except("licences", "licence_sentences")),
+        "licences": F.array_sort(F.array_distinct(F.concat(
+            _matched_licences(F.col("licences")), _matched_licences(F.col("licence_sentences")))))})

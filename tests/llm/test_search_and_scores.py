@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -149,6 +150,28 @@ def test_licence_rules(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+def test_wrapped_licence_files(spark):
+    # The holders are made up for the test.
+    s = licenses.SENTENCES
+    def file(*paragraphs, mark=""):
+        lines = [line for p in paragraphs for line in [*textwrap.wrap(p, 74), ""]]
+        return "\n".join(mark + line for line in lines)
+    mit = ("MIT License", "Copyright (c) 2020 A. Person", s["mit-grant"] + ":",
+           s["mit-notice"] + ".", s["mit-warranty"] + ". IN NO EVENT SHALL THE AUTHORS BE LIABLE.")
+    isc = ("Copyright (c) 2004-2010 by Some Consortium, Inc", s["isc-grant"] + ".")
+    bsd = ("Copyright (c) 2011, Some Team All rights reserved.", s["bsd-grant"] + ":",
+           "1. " + s["bsd-source"] + ".", "2. " + s["bsd-binary"] + ".")
+    endorse = "* " + s["bsd-endorse"].replace("the copyright holder", "Some Team Inc.") + "."
+    cases = [(file(*mit), ["MIT"]), (file(*mit, mark="# "), ["MIT"]), (file(*isc), ["ISC"]),
+             ("\n".join(file(*isc).split("\n\n")), ["ISC"]), (file(*bsd), ["BSD-2-Clause"]),
+             (file(*bsd, endorse, mark=" * "), ["BSD-3-Clause"]),
+             ("Copyright 2020 Some Team. All rights reserved.", ["Proprietary"])]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], SCHEMA)
+    rows = {r.doc_id: r for r in licenses.with_licences(docs).collect()}
+    assert [rows[i].licences for i in range(len(cases))] == [found for _, found in cases]
+    assert rows[0].licence_sentences == ["mit-grant", "mit-notice", "mit-warranty"]
+
+
 def test_chat_keeps_maximal_conversations(spark):
     # Invented chats: 2 begins 1 and 3 equals it; 5 differs in a role; 6 repeats a turn.
     chats = {1: [("user", "hi"), ("assistant", "hello"), ("user", "bye")],
