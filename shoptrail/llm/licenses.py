@@ -3,8 +3,10 @@
 Sentences are normalised and looked up among known licence sentences; the
 identifiers found, in order, are then matched against licence rules, the most
 specific first. Matched sentences are used up, so a later rule cannot claim
-them again. Copyright lines are skipped, as they differ in every notice, and so is
-"All rights reserved" where a grant follows it.
+them again. Short notices ("licensed under the ...") and SPDX lines name their
+licence; the name is reduced to its telling words and looked up. Copyright lines
+are skipped, as they differ in every notice, and so is "All rights reserved"
+where a grant follows it.
 """
 
 from __future__ import annotations
@@ -14,6 +16,11 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+def normalised(text: str) -> str:
+    """Lower-case words of letters and digits, joined by single blanks."""
+    return re.sub("[^a-z0-9]+", " ", text.lower()).strip()
+
+
 # Sentences of common licence texts and notices, by identifier. Colons and
 # semicolons end a sentence too.
 SENTENCES = {
@@ -41,6 +48,10 @@ SENTENCES = {
     "cc-by-sa-4-short": "Licensed under CC BY-SA 4.0",
     "cc-by-nc-4": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     "cc-by-nc-4-short": "Licensed under CC BY-NC 4.0",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "boost": "Distributed under the Boost Software License, Version 1.0",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
     "public-domain": "This is free and unencumbered software released into the public domain",
     "all-rights": "All rights reserved",
 }
@@ -66,12 +77,126 @@ RULES = [
     ("CC-BY-SA-4.0", ("cc-by-sa-4-short",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-short",)),
+    ("ISC", ("isc-grant-and",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("BSL-1.0", ("boost",)),
+    ("Zlib", ("zlib-grant",)),
     ("Unlicense", ("public-domain",)),
     ("Proprietary", ("all-rights",)),
 ]
 
+def _add_gnu_headers() -> None:
+    """The GNU headers; their version is part of the sentence or one of its own."""
+    grant = SENTENCES["gpl-redistribute-any"]
+    for short, family, versions in (("GPL", "", ("2", "3")), ("AGPL", "Affero ", ("3",)),
+                                    ("LGPL", "Lesser ", ("2.1", "3")), ("LGPL", "Library ", ("2",))):
+        name = f"{short}-{family.strip()}-any".lower() if family else "gpl-redistribute-any"
+        SENTENCES[name] = grant.replace("General", f"{family}General")
+        for version in versions:
+            licence = f"{short}-{version if '.' in version else version + '.0'}"
+            later = f"either version {version} of the License, or (at your option) any later version"
+            for kind, end in (("or-later", later), ("or-later", later.removeprefix("either ")),
+                              ("only", f"version {version} of the License"), ("only", f"version {version}")):
+                part = next((key for key, known in SENTENCES.items() if known == end),
+                            normalised(end).replace(" ", "-"))
+                SENTENCES[part] = end
+                whole = f"{SENTENCES[name]}, {end}"
+                if whole not in SENTENCES.values():
+                    SENTENCES[f"{name}-{part}"] = whole
+                    RULES.append((f"{licence}-{kind}", (f"{name}-{part}",)))
+                RULES.append((f"{licence}-{kind}", (name, part)))
+
+
+_add_gnu_headers()
+
+
+def _licence_names() -> dict[str, str]:
+    """SPDX identifiers by the telling words of the licences' usual names."""
+    names = {"mit": "MIT", "expat": "MIT", "mit expat": "MIT", "isc": "ISC", "zlib": "Zlib",
+             "unlicense": "Unlicense", "boost 1 0": "BSL-1.0", "boost": "BSL-1.0",
+             "0bsd": "0BSD", "wtfpl": "WTFPL", "cc0": "CC0-1.0", "cc0 1 0": "CC0-1.0",
+             "cc0 1 0 universal": "CC0-1.0", "creative commons zero 1 0 universal": "CC0-1.0",
+             "artistic 2 0": "Artistic-2.0", "apache 1 1": "Apache-1.1"}
+    for count, words in (("2", "simplified freebsd"), ("3", "new modified revised")):
+        names |= {name: f"BSD-{count}-Clause" for name in (
+            f"bsd {count} clause", f"{count} clause bsd", f"bsd {count}",
+            *(f"{word} bsd" for word in words.split()))}
+    names["freebsd"] = "BSD-2-Clause"
+    for word in ("apache", "asl", "al"):
+        names |= {f"{word} 2": "Apache-2.0", f"{word} 2 0": "Apache-2.0"}
+    for short, long, versions in (("mpl", "mozilla public", ("1.1", "2.0")),
+                                  ("epl", "eclipse public", ("1.0", "2.0"))):
+        for version in versions:
+            names |= {f"{name} {number}": f"{short.upper()}-{version}" for name in (short, long)
+                      for number in (normalised(version), version.removesuffix(".0"))
+                      if "." not in number}
+    for short, long, versions in (("gpl", "general public", "123"), ("agpl", "affero general public", "3"),
+                                  ("lgpl", "lesser general public", ("2.1", "3")),
+                                  ("lgpl", "library general public", "2")):
+        for version in versions:
+            spdx = f"{short.upper()}-{version if '.' in version else version + '.0'}"
+            for name in (short, long, f"{long} {short}"):
+                for number in {normalised(version), normalised(spdx.split("-")[1])}:
+                    names |= {f"{name} {number}": f"{spdx}-only",
+                              f"{name} {number} or later": f"{spdx}-or-later"}
+    for short, long in (("by", "attribution"), ("by sa", "attribution sharealike"),
+                        ("by sa", "attribution share alike"), ("by nc", "attribution noncommercial"),
+                        ("by nc", "attribution non commercial"), ("by nd", "attribution noderivatives"),
+                        ("by nd", "attribution noderivs"), ("by nd", "attribution no derivatives"),
+                        ("by nc sa", "attribution noncommercial sharealike"),
+                        ("by nc sa", "attribution non commercial share alike"),
+                        ("by nc nd", "attribution noncommercial noderivatives"),
+                        ("by nc nd", "attribution noncommercial noderivs")):
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            spdx = f"CC-{short.upper().replace(' ', '-')}-{version}"
+            names |= {f"{name} {normalised(version)}": spdx for name in (
+                f"cc {short}", f"creative commons {long}", f"creative commons {short}", f"cc {long}")}
+    return names
+
+
+NAMES = _licence_names()
+# "... is licensed under the terms of the <names>, see LICENSE for details", in normalised words.
+# What is denied, past or conditional grants nothing.
+_NOTICE = (r"^(?:(?!(?:not|never|no|if|unless|until|was|were|formerly|previously|cannot|whether) )"
+           r"[a-z0-9]+ ){0,20}?"
+           r"(?:licen[sc]ed|released|distributed|available|provided|published|covered|shared)"
+           r" (?:to you )?(?:under|by) (?:(?:an?|the|both|either|of|terms|and|conditions) )*"
+           r"(.+?)(?: (?:see|for (?:details|more)|which|a copy|as (?:found|described|stated|published)|"
+           r"(?:that can be )?found in|you (?:can|may)|unless|at your option$|https?|"
+           r"in the licen[sc]e file) ?.*)?$")
+_FILLERS = (r"\b(?:the|an?|gnu|licen[sc]es?|version|v|international|unported|generic|software|"
+            r"opensource|open source|style)\b|\bv(?=[0-9])|(?<=gpl)v?(?=[0-9])")
+_OR_LATER = r"\bor (?:at your option )?(?:any )?(?:later|newer|above|higher)\b"
+_NAMED = "notice:"  # begins the identifier of a notice that names its licence
+_SPDX_LINE = r"(?i)SPDX-License-Identifier:[\x20\t]*([A-Za-z0-9.+()\x20-]+)"
+
+
+def _named_licences(name: Column) -> Column:
+    """SPDX identifiers of the licences that a notice names; none if one is unknown."""
+    plain = F.regexp_replace(F.regexp_replace(name, _FILLERS, " "), " +", " ")
+    plain = F.regexp_replace(plain, _OR_LATER, "or later")
+    names = F.create_map(*(F.lit(word) for pair in NAMES.items() for word in pair))
+    found = F.transform(F.split(plain, r" (?:and|or)(?! later\b) "),
+                        lambda part: F.try_element_at(names, F.trim(part)))
+    return F.when(F.exists(found, lambda licence: licence.isNull()),
+                  F.array().cast("array<string>")).otherwise(found)
+
+
+def _spdx_licences(text: Column) -> Column:
+    """The licences of SPDX lines, without exceptions; old GNU identifiers are renewed."""
+    lines = F.regexp_extract_all(text, F.lit(_SPDX_LINE), F.lit(1))
+    parts = F.flatten(F.transform(lines, lambda line: F.split(
+        F.regexp_replace(line, r"(?i)\bWITH\s+[A-Za-z0-9.-]+|[()]", " "), r"(?i)\s(?:AND|OR)\s")))
+    parts = F.transform(parts, lambda part: F.regexp_extract(
+        part, r"^\s*([A-Za-z0-9.+-]*[A-Za-z0-9+])", 1))
+    parts = F.transform(parts, lambda part: F.regexp_replace(F.regexp_replace(
+        part, r"^([AL]?GPL-[0-9.]+)\+$", "$1-or-later"), r"^([AL]?GPL-[0-9.]+)$", "$1-only"))
+    return F.filter(parts, lambda part: part != "")
+
+
 # Every known sentence holds one of these words.
-ANY_NOTICE = r"(?i)licen|permission|permitted|redistribut|warranty|endorse|public\s+domain|rights\s+reserved"
+ANY_NOTICE = (r"(?i)licen|\b[al]?gpl|(?:under|by)\s+(?:the\s+)?(?:cc|mit)\b|permission|permitted"
+              r"|redistribut|warranty|endorse|public\s+domain|rights\s+reserved")
 # A sentence ends at these marks before white space; "2.0" does not end one,
 # nor does "v." before its number or "Inc." before "nor".
 _SENTENCE_END = r"(?<!\bv)[.!?:;]+(?=\s|$)(?![^A-Za-z0-9]*nor\b)"
@@ -90,11 +215,6 @@ _ENDORSE = (r"^(?:neither )?the names? of .+ may (?:not )?be used to endorse or
             r"derived from this software without (?:specific )?(?:prior )?written permission$")
 
 
-def normalised(text: str) -> str:
-    """Lower-case words of letters and digits, joined by single blanks."""
-    return re.sub("[^a-z0-9]+", " ", text.lower()).strip()
-
-
 def _sentence_ids(text: Column, pattern: str) -> Column:
     """Identifiers of the known sentences among the parts of ``text``, in order."""
     plain = F.transform(F.split(text, pattern), lambda part: F.regexp_replace(F.trim(
@@ -102,8 +222,14 @@ def _sentence_ids(text: Column, pattern: str) -> Column:
         _ENDORSE, normalised(SENTENCES["bsd-endorse"])))
     known = F.create_map(*(F.lit(value) for name, sentence in SENTENCES.items()
                            for value in (normalised(sentence), name)))
-    return F.filter(F.transform(plain, lambda sentence: F.try_element_at(known, sentence)),
-                    lambda found: found.isNotNull())
+    def identifiers(sentence: Column) -> Column:
+        name = F.regexp_extract(sentence, _NOTICE, 1)
+        return (F.when(F.map_contains_key(known, sentence), F.array(F.try_element_at(known, sentence)))
+                .when(name != "", F.transform(_named_licences(name),
+                                              lambda licence: F.concat(F.lit(_NAMED), licence)))
+                .otherwise(F.array().cast("array<string>")))
+
+    return F.flatten(F.transform(plain, identifiers))
 
 
 def _matched_licences(ids: Column) -> Column:
@@ -119,7 +245,8 @@ def _matched_licences(ids: Column) -> Column:
 
     start = F.struct(F.array_join(F.transform(ids, lambda name: F.concat(
         F.lit("<"), name, F.lit(">"))), "").alias("left"),
-        F.array().cast("array<string>").alias("found"))
+        F.transform(F.filter(ids, lambda name: name.startswith(_NAMED)),
+                    lambda name: F.substring(name, len(_NAMED) + 1, 100)).alias("found"))
     return F.aggregate(rules, start, step, lambda state: state["found"])
 
 
@@ -136,7 +263,9 @@ def with_licences(docs: DataFrame) -> DataFrame:
     plain = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT, "\n\n"), _RESERVED_BEFORE_GRANT, "")
     joined, by_line = (F.when(text.rlike(ANY_NOTICE), _sentence_ids(plain, pattern)).otherwise(none)
                        for pattern in (rf"{_SENTENCE_END}|{_PARAGRAPH_END}", rf"{_SENTENCE_END}|\n"))
-    found = docs.withColumns({"licence_sentences": by_line, "licences": joined})
+    spdx = F.when(text.rlike(ANY_NOTICE), F.transform(
+        _spdx_licences(text), lambda licence: F.concat(F.lit(_NAMED), licence))).otherwise(none)
+    found = docs.withColumns({"licence_sentences": F.concat(by_line, spdx), "licences": joined})
     return found.withColumns({
         "licence_sentences": F.concat("licence_sentences",
                                       F.array_except("licences", "licence_sentences")),

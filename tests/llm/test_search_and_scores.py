@@ -172,6 +172,31 @@ def test_wrapped_licence_files(spark):
     assert rows[0].licence_sentences == ["mit-grant", "mit-notice", "mit-warranty"]
 
 
+def test_usual_notices_name_their_licence(spark):
+    gnu = ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the "
+           "GNU {} General Public\nLicense as published by the Free Software Foundation{} {}version {} of the "
+           "License, or (at your option) any later version.")
+    cases = {
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "This project is licensed under the MIT License - see the\n[LICENSE](LICENSE) file for details.": ["MIT"],
+        "Licensed under the BSD 3-Clause License": ["BSD-3-Clause"],
+        "The code is released under the terms of the GNU GPLv3.": ["GPL-3.0-only"],
+        "Distributed under the GNU General Public License v2.0 or later.": ["GPL-2.0-or-later"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.":
+            ["Apache-2.0", "MIT"],
+        gnu.format("Lesser", "; ", "either ", "2.1"): ["LGPL-2.1-or-later"],
+        gnu.format("Affero", ", ", "either ", "3"): ["AGPL-3.0-or-later"],
+        "// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR BSD-3-Clause */\nint x;":
+            ["BSD-3-Clause", "GPL-2.0-or-later"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.":
+            ["CC-BY-SA-3.0"],
+        "Licensed under the Mozilla Public License 2.0.": ["MPL-2.0"],
+        "It is not licensed under the MIT License.": [], "Shops are licensed under the city's rules.": []}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(cases)], SCHEMA)
+    found = {r.doc_id: r.licences for r in licenses.with_licences(docs).collect()}
+    assert {text: found[i] for i, text in enumerate(cases)} == cases
+
+
 def test_chat_keeps_maximal_conversations(spark):
     # Invented chats: 2 begins 1 and 3 equals it; 5 differs in a role; 6 repeats a turn.
     chats = {1: [("user", "hi"), ("assistant", "hello"), ("user", "bye")],
