@@ -7,6 +7,9 @@ largest member has ``n`` shingles, the ``floor((1 - threshold) * n) + 1``
 shingles with the smallest hashes are kept. A document that contains enough of
 the item can miss at most that many less one, so it always hits the sketch; no
 leak is overlooked. Hits are then verified by exact shingle containment.
+
+Words are compared without regard to case, punctuation and typographic forms.
+In scripts written without spaces, each character is a word.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -28,6 +32,10 @@ from shoptrail.llm.text_arrays import (
 LEAK_TYPE = T.ArrayType(T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("containment", T.DoubleType())]))
 _FILTER_BITS = 20
+# Soft hyphens and joiners stand inside words; a lone "ー" belongs to no script.
+_INVISIBLE = r"[\x{00AD}\x{200C}\x{200D}\x{2060}\x{FEFF}]+"
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\x{30FC}]\p{M}*)"
+_BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}]+"
 
 
 @dataclass
@@ -47,6 +55,15 @@ class SizeClass:
     filter: np.ndarray      # one flag per leading bits of a hash
 
 
+def plain_words(column: pa.Array) -> pa.Array:
+    """Texts in lower case with their words, in any script, between blanks."""
+    column = pc.utf8_lower(pc.utf8_normalize(column.cast(pa.large_string()), "NFKC"))
+    for pattern, replacement in ((_INVISIBLE, ""), ("ς", "σ"), (_UNSPACED, r" \1 "),
+                                 (_BETWEEN_WORDS, " ")):
+        column = pc.replace_substring_regex(column, pattern, replacement)
+    return column
+
+
 def _words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     folded = fold(np.frombuffer(text, np.uint8))
     starts, ends = word_bounds(folded, np.array([0, len(folded)]))
@@ -66,7 +83,8 @@ def build_index(rows: list[tuple[int | None, str | None]], width: int, threshold
     a class of its own width. Items without words match nothing.
     """
     items, classes = [], defaultdict(list)
-    for item_id, text in rows:
+    texts = plain_words(pa.array([text for _, text in rows], pa.large_string()))
+    for (item_id, _), text in zip(rows, texts.to_pylist()):
         folded, starts, ends, words = _words((text or "").encode())
         own = min(width, len(words))
         if own:
@@ -164,8 +182,9 @@ def with_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
+            texts = plain_words(batch["text"])
             for block in shared:
-                for own, new in zip(found, _leaks(batch["text"], *block.value, threshold)):
+                for own, new in zip(found, _leaks(texts, *block.value, threshold)):
                     own.extend(new)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, leak_type)],
                                              names=[*batch.schema.names, "leaks"])

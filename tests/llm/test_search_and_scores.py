@@ -56,6 +56,22 @@ def test_leaks_match_brute_force(spark):
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_leaks_in_other_typography_and_scripts(spark):
+    # Made-up benchmark items, and documents that print them in another way.
+    pairs = [("It doesn't matter which of the ten boxes you open first", "“It doesn’t matter — which of the "
+              "ten\u00a0boxes you open\u2009first…”"),
+             ("Сколько яблок осталось у Маши после обеда", "СКОЛЬКО ЯБЛОК ОСТАЛОСЬ У МАШИ ПОСЛЕ ОБЕДА"),
+             ("小明有五个苹果他吃了两个还剩几个", "老师说小明有五个苹果,他吃了两个。还剩几个?大家想一想"),
+             ("りんごを三つ買いましたいくらですか", "昨日りんごを三つ買いました。いくらですかと聞いた"),
+             ("ลูกบอลสีแดงอยู่ในกล่องใบไหน", "เขาถามว่าลูกบอลสีแดงอยู่ในกล่องใบไหนกันแน่")]
+    items = spark.createDataFrame([(i, item) for i, (item, _) in enumerate(pairs)],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"Before. {text} After.") for i, (_, text) in enumerate(pairs)],
+                                 SCHEMA)
+    found = decontamination.with_leaks(docs, items).select("doc_id", F.inline("leaks")).collect()
+    assert sorted(map(tuple, found)) == [(i, i, 1.0) for i in range(len(pairs))]
+
+
 def test_quality_on_held_out_labels(spark, folder):
     larger = folder.replace("sf0.001", "sf0.01")
     labels = spark.read.parquet(f"{larger}/labels.parquet")
