@@ -4,8 +4,8 @@ Known forms are matched by pattern: values assigned to names such as
 ``password`` or ``api_key``, access-key ids and long hexadecimal strings. Other
 long strings are secrets if a window of them looks random: the Shannon entropy
 of the window's characters, kept up to date from their counts as the window
-slides, reaches the bound of the string's character class. Well-known harmless
-strings are let off.
+slides, reaches the bound of the string's character class. Paths and assignments are cut into their parts first, and well-known
+harmless parts are let off.
 """
 
 from __future__ import annotations
@@ -20,7 +20,15 @@ ASSIGNED = (r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\
             r"([A-Za-z0-9+/_.=-]+)")
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+# A name in words, such as a folder's.
+_NAME = (r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{3,}+)"
+         r"(?:[_-]?(?:[A-Z]?[a-z]{2,}+|[A-Z]{3,}+|[0-9]{1,4}+))*+(?![A-Za-z0-9+_-])")
+# A checksum with its algorithm; a string with slashes but without names between
+# them, as in base64; or else a part between slashes or behind an equals sign.
+CANDIDATE = (r"(?:(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?:sha(?:1|256|384|512)-[A-Za-z0-9+/]++"
+             rf"|(?=[A-Za-z0-9+_-]*+/)(?![A-Za-z0-9+/_-]*?(?<![A-Za-z0-9+_-]){_NAME})"
+             r"[A-Za-z0-9+/_-]++)"
+             r"|(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{20,}+)(?:={1,2}(?![A-Za-z0-9+/_=-]))?+")
 BASE_KINDS = ("assign", "access", "hex")
 
 WINDOW = 24
