@@ -4,7 +4,8 @@ Known forms are matched by pattern: values assigned to names such as
 ``password`` or ``api_key``, access-key ids and long hexadecimal strings. Other
 long strings are secrets if a window of them looks random: the Shannon entropy
 of the window's characters, kept up to date from their counts as the window
-slides, reaches the bound of the string's character class. Paths and assignments are cut into their parts first, and well-known
+slides, reaches a share of the most that its length allows, by the string's
+character class, and the string does not consist of pronounceable words. Paths and assignments are cut into their parts first, and well-known
 harmless parts are let off.
 """
 
@@ -32,7 +33,19 @@ CANDIDATE = (r"(?:(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?:sha(?:1|256|384|
 BASE_KINDS = ("assign", "access", "hex")
 
 WINDOW = 24
-HEX_ENTROPY, MIXED_ENTROPY = 3.0, 4.0  # bits a character
+HEX_ENTROPY = 3.0  # bits a character
+# Least share of the largest entropy of a window, which about one random string in
+# a hundred falls short of; the first class that fits holds.
+ENTROPY_SHARES = [
+    ("^[A-Z2-7]*[2-7][A-Z2-7]*$", 0.77),          # base32
+    ("^([a-z]+|[A-Z]+)$", 0.745),
+    ("^([a-z0-9]+|[A-Z0-9]+)$", 0.785),
+    ("^[A-Za-z]+$", 0.83),
+    ("", 0.84),                                   # base62 and base64
+]
+# Syllables and abbreviations. Names and long words leave little beside them.
+_WORDS = (r"[A-Z]?[b-df-hj-np-tv-xz]{0,2}(?:[aeiouy]{1,2}[b-df-hj-np-tv-xz]{1,3})+[aeiouy]?"
+          r"|[A-Z]{3,}(?![a-z])")
 
 # Placeholders, alphabets, UUIDs and checksums that name their algorithm.
 ALLOWED = (r"(?i)example|sample|placeholder|dummy|changeme|x{4}|0123456789|abcdefgh"
@@ -76,9 +89,16 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _looks_random(value: Column) -> Column:
-    bound = F.when(value.rlike("^[0-9a-fA-F]+$"), HEX_ENTROPY).otherwise(MIXED_ENTROPY)
-    return (value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(ALLOWED)
-            & (window_entropy(value) >= bound))
+    plain = F.regexp_replace(value, "=+$", "")
+    share = F.coalesce(*(F.when(plain.rlike(form), least) for form, least in ENTROPY_SHARES))
+    hexadecimal = plain.rlike("^[0-9a-fA-F]+$") & plain.rlike("[0-9]")
+    bound = F.when(hexadecimal, HEX_ENTROPY).otherwise(
+        share * F.log2(F.least(F.length(plain), F.lit(WINDOW))))
+    one_case = ~(plain.rlike("[a-z]") & plain.rlike("[A-Z]"))
+    rest = F.length(F.regexp_replace(F.when(one_case, F.lower(plain)).otherwise(plain), _WORDS, ""))
+    wordless = hexadecimal | (rest >= F.length(plain) * F.when(one_case, 0.2).otherwise(0.3))
+    return (plain.rlike("[A-Za-z]") & ~value.rlike(ALLOWED) & wordless
+            & (window_entropy(plain) >= bound))
 
 
 def base_secrets(text: Column) -> Column:
