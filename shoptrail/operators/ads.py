@@ -156,46 +156,73 @@ def with_hourly_batches(records: DataFrame) -> DataFrame:
     return records.withColumn("batch_id", hour_index("timestamp"))
 
 
-def replay_counters(clicks: DataFrame, blocked: DataFrame, threshold: int = BLOCK_THRESHOLD,
+def batch_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per (user, day, ad) and ``batch_id``, as ``batch_clicks``."""
+    return (clicks.groupBy(*COUNTER_KEY, "batch_id")
+            .agg(F.count(F.lit(1)).alias("batch_clicks")))
+
+
+def replay_batches(counts: DataFrame, threshold: int = BLOCK_THRESHOLD,
+                   listed: DataFrame | None = None, earlier: DataFrame | None = None) -> DataFrame:
+    """The blacklist job over :func:`batch_counts`, in closed form.
+
+    Until a user is blocked every click of theirs is admitted, so their counters
+    equal plain running totals; the user is blocked after the first batch ``B``
+    in which a running total reaches the threshold, and exactly the batches up
+    to ``B`` are admitted. There is no loop over batches.
+
+    ``listed`` (``user_id``, ``from_batch``) names users whose clicks are
+    withheld from a batch on for other reasons, and ``earlier`` the counters
+    (``admitted``, ``withheld``) of batches before these, which the totals start
+    from. Returns, per batch and counter that it touched, both totals after it,
+    ``batch_admitted`` (the clicks the batch itself admitted) and the user's
+    ``blocked_batch`` ``B`` (null if these batches don't block the user).
+
+    Rows meet in a task by user, day and ad only. What blocks a user is reduced
+    to one row per user and joined back, so a heavy user is spread over tasks.
+    """
+    rows = counts.withColumn("open", F.col("batch_clicks"))
+    if listed is not None:
+        barred = listed.groupBy("user_id").agg(F.min("from_batch").alias("from_batch"))
+        rows = (counts.join(barred, "user_id", "left").withColumn("open", F.when(
+            F.col("from_batch") <= F.col("batch_id"), 0).otherwise(F.col("batch_clicks"))))
+    rows = rows.select(*COUNTER_KEY, "batch_id", "batch_clicks", "open")
+    if earlier is not None:
+        rows = rows.union(earlier.select(*COUNTER_KEY, F.lit(BEFORE_ALL).alias("batch_id"),
+                                         F.col("admitted") + F.col("withheld"), "admitted"))
+    in_key = (Window.partitionBy(*COUNTER_KEY).orderBy("batch_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = (rows.withColumn("open_total", F.sum("open").over(in_key))
+               .withColumn("total", F.sum("batch_clicks").over(in_key)))
+    blocked = (running.where((F.col("batch_id") > BEFORE_ALL) & (F.col("open") > 0)
+                             & (F.col("open_total") >= threshold))
+               .groupBy("user_id").agg(F.min("batch_id").alias("blocked_batch")))
+    let_in = F.col("blocked_batch").isNull() | (F.col("batch_id") <= F.col("blocked_batch"))
+    admitted = F.coalesce(F.max(F.when(let_in, F.col("open_total"))).over(in_key), F.lit(0))
+    return (running.join(blocked, "user_id", "left").withColumn("admitted", admitted)
+            .where(F.col("batch_id") > BEFORE_ALL)
+            .select("batch_id", *COUNTER_KEY, "admitted",
+                    (F.col("total") - F.col("admitted")).alias("withheld"),
+                    F.when(let_in, F.col("open")).otherwise(0).alias("batch_admitted"),
+                    "blocked_batch"))
+
+
+def replay_counters(counts: DataFrame, blocked: DataFrame, threshold: int = BLOCK_THRESHOLD,
                     earlier: DataFrame | None = None) -> DataFrame:
-    """The blacklist job over batched clicks, in closed form.
-
-    ``clicks`` carries a ``batch_id``. Until a user is blocked every click of
-    theirs is admitted, so their counters equal raw running totals; the user
-    is blocked after the first batch ``B`` in which a running total reaches
-    the threshold, and exactly the batches up to ``B`` are admitted. This
-    needs one aggregate per (user, day, ad, batch), a running sum over each
-    key's few batch rows and a minimum per user -- no loop over batches.
-
-    Returns the counters each batch changed, with their totals after it
-    (``batch_id``, ``user_id``, ``day``, ``ad_id``, ``click_count``) and the
-    user's ``blocked_batch`` (null if never blocked). Users on ``blocked``
-    are dropped from the start. ``earlier`` counters, of batches before these,
-    are what the totals start from.
-
-    Only aggregated rows are shuffled by user, once: that partitioning also
-    clusters each (user, day, ad), so both windows run without another
-    exchange, and a heavy user costs one row per (day, ad, batch), not per
-    click.
+    """The counters that each batch changed, with their totals after it.
+
+    ``counts`` are :func:`batch_counts`. Users on ``blocked`` are dropped from
+    the start, and ``earlier`` counters (``click_count``) are what the totals
+    start from. Columns: ``batch_id``, ``user_id``, ``day``, ``ad_id``,
+    ``click_count``, ``blocked_batch``.
     """
-    live = anti_join_blacklist(clicks, blocked)
-    per_batch = (live.groupBy(*COUNTER_KEY, "batch_id")
-                 .agg(F.count(F.lit(1)).alias("batch_clicks")))
+    users = blocked.select("user_id")
     if earlier is not None:
-        before = earlier.join(blocked.select("user_id"), "user_id", "left_anti")
-        per_batch = per_batch.union(before.select(
-            *COUNTER_KEY, F.lit(BEFORE_ALL).alias("batch_id"), "click_count"))
-    per_batch = per_batch.repartition("user_id")
-    key_w = (Window.partitionBy(*COUNTER_KEY).orderBy("batch_id")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    user_w = Window.partitionBy("user_id")
-    running = per_batch.withColumn("click_count", F.sum("batch_clicks").over(key_w))
-    flagged = running.withColumn("blocked_batch", F.min(
-        F.when(F.col("click_count") >= F.lit(threshold), F.col("batch_id"))).over(user_w))
-    return (flagged.where((F.col("batch_id") > BEFORE_ALL)
-                          & (F.col("blocked_batch").isNull()
-                             | (F.col("batch_id") <= F.col("blocked_batch"))))
-            .select("batch_id", *COUNTER_KEY, "click_count", "blocked_batch"))
+        earlier = earlier.join(users, "user_id", "left_anti").select(
+            *COUNTER_KEY, F.col("click_count").alias("admitted"), F.lit(0).alias("withheld"))
+    changed = replay_batches(counts.join(users, "user_id", "left_anti"), threshold, None, earlier)
+    return changed.where("batch_admitted > 0").select(
+        "batch_id", *COUNTER_KEY, F.col("admitted").alias("click_count"), "blocked_batch")
 
 
 def blocked_after(changed: DataFrame) -> DataFrame:
@@ -211,7 +238,7 @@ def admitted_clicks(clicks: DataFrame, blocked: DataFrame,
     The list of newly blocked users is derived, so its size is only known at
     run time; AQE turns the join into a broadcast once it is measured small.
     """
-    blocked_at = blocked_after(replay_counters(clicks, blocked, threshold))
+    blocked_at = blocked_after(replay_counters(batch_counts(clicks), blocked, threshold))
     live = anti_join_blacklist(clicks, blocked)
     return (live.join(blocked_at, "user_id", "left")
             .where(F.col("blocked_batch").isNull()
@@ -219,6 +246,11 @@ def admitted_clicks(clicks: DataFrame, blocked: DataFrame,
             .select(*live.columns))
 
 
+def first_batch_from(listed_at: str | Column) -> Column:
+    """The first hourly batch that begins at or after a time."""
+    return hour_index(F.col(listed_at) - F.expr("INTERVAL 1 MICROSECOND")) + 1
+
+
 def latest_counters(changed: DataFrame) -> DataFrame:
     """Counter table after the last batch from per-batch changed counters."""
     return (changed.groupBy(*COUNTER_KEY)

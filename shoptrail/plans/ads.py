@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators import ads
+from shoptrail.operators import ads, conversions, reach
 from shoptrail.plans.params import MARCH_2026, ReportParams
 from shoptrail.session import run_dir
 from shoptrail.sources import state_tables as st
@@ -124,6 +124,51 @@ SELECT day, area, city_name, ad_id, count(*) AS click_count FROM clicks
 GROUP BY day, area, city_name, ad_id"""
 
 
+def ad_reach_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and different users by day, place and ad, with all subtotals."""
+    return reach.ad_reach_totals(_clicks(spark, folder))
+
+
+AD_REACH_TOTALS_SQL = f"""WITH {_PARSE_CTE}
+SELECT concat_ws(',', CASE WHEN grouping(day) = 0 THEN 'day' END,
+                 CASE WHEN grouping(area) = 0 THEN 'area' END,
+                 CASE WHEN grouping(city_name) = 0 THEN 'city_name' END,
+                 CASE WHEN grouping(ad_id) = 0 THEN 'ad_id' END) AS grouped_by,
+       day, area, city_name, ad_id, count(*) AS clicks, count(DISTINCT user_id) AS users
+FROM clicks
+GROUP BY GROUPING SETS (
+  (day, area, city_name, ad_id), (day, area, city_name), (day, area, ad_id), (day, area),
+  (day, ad_id), (day), (area, city_name, ad_id), (area, city_name), (area, ad_id), (area),
+  (ad_id), ())"""
+
+
+def ad_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that follow a click on each ad within three days."""
+    t = Tables.of(spark, folder)
+    return conversions.ad_conversions(ads.parse_ad_clicks(t.ad_records), t.actions)
+
+
+AD_CONVERSIONS_SQL = f"""WITH {_PARSE_CTE},
+timed AS (SELECT user_id, ad_id, click_time AS c FROM clicks WHERE click_time IS NOT NULL),
+paid AS (
+  SELECT row_number() OVER () AS id, user_id, t
+  FROM (SELECT user_id, try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS t
+        FROM user_visit_action
+        WHERE (click_category_id IS NULL OR click_category_id = -1)
+          AND order_category_ids IS NULL AND pay_category_ids IS NOT NULL)
+  WHERE t IS NOT NULL),
+matched AS (
+  SELECT id, ad_id, max(c) AS c FROM paid JOIN timed USING (user_id)
+  WHERE c <= t AND c >= t - INTERVAL 72 HOUR GROUP BY id, ad_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY c DESC, ad_id) AS nth FROM matched),
+followed AS (SELECT ad_id, count(*) AS payments, count(*) FILTER (WHERE nth = 1) AS last_click
+             FROM ranked GROUP BY ad_id)
+SELECT ad_id, count(*) AS clicks, count(DISTINCT user_id) AS users,
+       coalesce(any_value(payments), 0) AS payments,
+       coalesce(any_value(last_click), 0) AS last_click_payments
+FROM timed LEFT JOIN followed USING (ad_id) GROUP BY ad_id"""
+
+
 def composite_keys(spark: SparkSession, folder: str) -> DataFrame:
     return ads.composite_keys(_clicks(spark, folder))
 
@@ -164,17 +209,18 @@ SELECT "partition", "offset", user_id, day, ad_id
 FROM live LEFT JOIN blocked_at USING (user_id) WHERE b IS NULL OR batch_id <= b"""
 
 
-def replay_range(clicks: DataFrame, root: str, first: int, last: int, write_id: int,
+def replay_range(counts: DataFrame, root: str, first: int, last: int, write_id: int,
                  threshold: int = ads.BLOCK_THRESHOLD) -> None:
-    """Publish the hourly batches ``first`` to ``last`` of ``clicks`` as one write.
+    """Publish the hourly batches ``first`` to ``last`` of ``counts`` as one write.
 
     It starts from the counters and the blacklist published before ``first``, so
     running a range again leaves the same tables.
     """
-    spark = clicks.sparkSession
-    changed = ads.replay_counters(clicks.where(F.col("batch_id").between(first, last)),
+    spark = counts.sparkSession
+    changed = ads.replay_counters(counts.where(F.col("batch_id").between(first, last)),
                                   st.read_blacklist(spark, root, upto=first - 1), threshold,
-                                  st.read_counters(spark, root, upto=first - 1))
+                                  st.read_counters(spark, root, upto=first - 1,
+                                                   without=write_id))
     st.write_counters(changed, root, write_id)
     newly = (st.changed_counters(spark, root, write_id).where(F.col("click_count") >= threshold)
              .groupBy("user_id").agg(F.min("batch_id").alias("batch_id")))
@@ -185,21 +231,21 @@ def ad_state_tables(spark: SparkSession, folder: str, params: ReportParams = MAR
                     hours: int = REPLAY_HOURS) -> DataFrame:
     """Publish the replayed blacklist job's counters and blacklist per hourly batch.
 
-    The topic is replayed in ranges of ``hours`` batches, each continuing from
-    the published tables. Every changed counter and blocked user is written
+    The topic is read once, into counts per hour, and replayed in ranges of
+    ``hours`` batches, each continuing from the published tables. Every changed counter and blocked user is written
     under its own batch id (the starting list under batch -1). The result is the
     counter table read back as of the last batch.
     """
     t = Tables.of(spark, folder)
-    clicks = _hourly_clicks(t)
     root = run_dir(spark, "ad-state")
+    ads.batch_counts(_hourly_clicks(t)).write.parquet(f"{root}/hourly")
+    counts = spark.read.parquet(f"{root}/hourly")
     st.create_state_tables(spark, root)
     st.write_blacklist(t.blocked_users, root, st.START_BATCH, batch_id=st.START_BATCH)
-    first, last = (ads.with_hourly_batches(t.ad_records)
-                   .agg(F.min("batch_id"), F.max("batch_id")).first())
+    first, last = counts.agg(F.min("batch_id"), F.max("batch_id")).first()
     if first is not None:
         for write_id, start in enumerate(range(first, last + 1, hours)):
-            replay_range(clicks, root, start, start + hours - 1, write_id, params.block_threshold)
+            replay_range(counts, root, start, start + hours - 1, write_id, params.block_threshold)
     return st.read_counters(spark, root)
 
 

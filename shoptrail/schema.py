@@ -71,6 +71,11 @@ AD_RECORD_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 BLOCKED_USER_SCHEMA = T.StructType([T.StructField("user_id", T.StringType())])
+BLACKLIST_ADDITION_SCHEMA = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("listed_at", T.TimestampType()),
+])
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:

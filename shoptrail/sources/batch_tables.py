@@ -14,7 +14,7 @@ readers take the latest row of each key (:func:`merge_latest`) or use
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +32,21 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id long, write_id long").parquet(path)
 
 
-def write_folder(df: DataFrame, path: str, write_id: int) -> None:
-    """Replace one folder; ``df`` has a ``batch_id``."""
+def write_folder(df: DataFrame, path: str, write_id: int, by: Sequence[str] = ()) -> None:
+    """Replace one folder; ``df`` has a ``batch_id`` and does not read that folder.
+
+    ``by`` names columns whose values get folders of their own inside it.
+    """
     # A rebalance lets AQE size the output files and split a heavy write.
-    (df.withColumn("write_id", F.lit(write_id).cast("long")).hint("rebalance")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("write_id").parquet(path))
+    (df.hint("rebalance", *by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(*by)
+     .parquet(f"{path}/write_id={write_id}"))
+
+
+def _is_written(spark: SparkSession, path: str, write_id: int) -> bool:
+    """Whether the last write to a folder was completed."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/write_id={write_id}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
 def folder_of(batch_id: int) -> int:
@@ -45,22 +54,23 @@ def folder_of(batch_id: int) -> int:
     return batch_id % MERGE_EVERY
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
     """Write the rows of one streaming batch."""
     write_folder(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path,
-                 folder_of(batch_id))
+                 folder_of(batch_id), by)
 
 
-def _merge(table: DataFrame, merged: DataFrame, path: str, batch_id: int, write_id: int) -> None:
+def _merge(table: DataFrame, merged: DataFrame, path: str, batch_id: int, write_id: int,
+           by: Sequence[str] = ()) -> None:
     """Write ``merged`` to a folder, unless it already holds rows of the last turn."""
     done = table.where((F.col("write_id") == write_id)
                        & (F.col("batch_id") >= batch_id - MERGE_EVERY))
-    if done.isEmpty():
-        write_folder(merged, path, write_id)
+    if not _is_written(table.sparkSession, path, write_id) or done.isEmpty():
+        write_folder(merged, path, write_id, by)
 
 
 def merge_latest(spark: SparkSession, path: str, schema: str, batch_id: int,
-                 latest: Callable[[DataFrame], DataFrame]) -> None:
+                 latest: Callable[[DataFrame], DataFrame], by: Sequence[str] = ()) -> None:
     """Call before batch ``batch_id`` of a table whose later rows replace earlier ones.
 
     ``latest`` reduces rows to the present ones, ``batch_id`` included. They go
@@ -69,9 +79,10 @@ def merge_latest(spark: SparkSession, path: str, schema: str, batch_id: int,
     """
     turn, nth = divmod(batch_id, MERGE_EVERY)
     if turn and not nth:
-        table = read_table(spark, path, schema)
-        _merge(table, latest(table.where(F.col("batch_id") < batch_id)), path, batch_id,
-               MERGE_EVERY + turn % 2)
+        table, target = read_table(spark, path, schema), MERGE_EVERY + turn % 2
+        # What the target holds was merged again a turn ago, into the other folder.
+        rows = table.where((F.col("batch_id") < batch_id) & (F.col("write_id") != target))
+        _merge(table, latest(rows), path, batch_id, target, by)
 
 
 def merge_appended(spark: SparkSession, path: str, schema: str, batch_id: int) -> None:

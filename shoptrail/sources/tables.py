@@ -20,6 +20,7 @@ SCHEMAS = {
     "product_info": S.PRODUCT_SCHEMA,
     "ads_log": S.AD_RECORD_SCHEMA,
     "blocked_users": S.BLOCKED_USER_SCHEMA,
+    "blacklist_additions": S.BLACKLIST_ADDITION_SCHEMA,
 }
 
 
@@ -90,3 +91,7 @@ class Tables:
     @property
     def blocked_users(self) -> DataFrame:
         return self["blocked_users"]
+
+    @property
+    def blacklist_additions(self) -> DataFrame:
+        return self["blacklist_additions"]

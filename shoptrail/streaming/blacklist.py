@@ -3,7 +3,7 @@
 Its output filters its own input, so every batch reads the published state as
 of the batch before it (:mod:`shoptrail.sources.state_tables`): clicks of
 blocked users are dropped, the rest are counted per user, day and ad and added
-to the earlier totals, and users with a total at the threshold are blocked
+to the earlier totals of the same days, and users with a total at the threshold are blocked
 from the next batch on. Clicks are counted before they are shuffled, so a
 heavy user costs one row per task and counter.
 
@@ -26,9 +26,9 @@ from shoptrail.sources.batch_tables import folder_of
 from shoptrail.streaming import CONTINUOUS
 
 
-def updated_counters(clicks: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The counters that ``clicks`` change, with ``earlier`` totals added."""
-    new, old = daily_ad_click_counts(clicks).alias("new"), earlier.alias("old")
+def updated_counters(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A batch's ``new`` click counts with the ``earlier`` totals added."""
+    new, old = new.alias("new"), earlier.alias("old")
     same = ((F.col("new.user_id") == F.col("old.user_id"))
             & F.col("new.day").eqNullSafe(F.col("old.day"))
             & (F.col("new.ad_id") == F.col("old.ad_id")))
@@ -48,12 +48,15 @@ def process_batch(root: str, threshold: int = BLOCK_THRESHOLD,
     def process(records: DataFrame, batch_id: int) -> None:
         spark, folder = records.sparkSession, folder_of(batch_id)
         st.merge_state(spark, root, batch_id)
-        blocked = st.read_blacklist(spark, root, upto=batch_id - 1)
+        blocked = st.read_blacklist(spark, root, upto=batch_id - 1, without=folder)
         if listed:
             blocked = blocked.union(listed().select("user_id"))
         clicks = anti_join_blacklist(parse_ad_clicks(records), blocked)
-        earlier = st.read_counters(spark, root, upto=batch_id - 1)
-        st.write_counters(updated_counters(clicks, earlier), root, folder, batch_id=batch_id)
+        new = daily_ad_click_counts(clicks).persist()
+        earlier = st.read_counters(spark, root, upto=batch_id - 1, days=st.days_of(new),
+                                   without=folder)
+        st.write_counters(updated_counters(new, earlier), root, folder, batch_id=batch_id)
+        new.unpersist()
         reached = (st.changed_counters(spark, root, folder)
                    .where((F.col("batch_id") == batch_id) & (F.col("click_count") >= threshold))
                    .select("user_id").distinct())

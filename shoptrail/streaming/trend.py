@@ -9,14 +9,16 @@ window and ad) stays in the checkpointed state store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.operators.ads import parse_ad_clicks
+from shoptrail.operators.ads import LAST_EPOCH_MS, parse_ad_clicks
 from shoptrail.sources.batch_tables import create_table, merge_latest, read_table, write_batch
 from shoptrail.streaming import CONTINUOUS
 
+HOUR, STEP = 3600, 600  # seconds
+LAST_SECOND = LAST_EPOCH_MS // 1000
 WINDOW_SCHEMA = "window_start timestamp, ad_id string, click_count long"
 
 
@@ -25,13 +27,24 @@ def _latest(rows: DataFrame) -> DataFrame:
             .agg(F.max("click_count").alias("click_count"), F.max("batch_id").alias("batch_id")))
 
 
+def window_starts() -> Column:
+    """The starts, in seconds since the epoch, of the hours that hold ``click_time``.
+
+    Counted in whole seconds, as the windows of the last times that a timestamp
+    can hold would end beyond them.
+    """
+    seconds = F.unix_seconds("click_time")
+    latest = seconds - F.pmod(seconds, F.lit(STEP))
+    return F.array(*(latest - STEP * i for i in range(HOUR // STEP)))
+
+
 def start_trend_job(records: DataFrame, path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Start the job; changed window counts go to ``path``."""
-    counts = (parse_ad_clicks(records)
-              .groupBy(F.window("click_time", "1 hour", "10 minutes"), "ad_id")
-              .agg(F.count("*").alias("click_count"))
-              .select(F.col("window.start").alias("window_start"), "ad_id", "click_count"))
+    counts = (parse_ad_clicks(records).where("click_time IS NOT NULL")
+              .select("ad_id", F.explode(window_starts()).alias("start"))
+              .groupBy("start", "ad_id").agg(F.count("*").alias("click_count"))
+              .select(F.timestamp_seconds("start").alias("window_start"), "ad_id", "click_count"))
     create_table(records.sparkSession, path, WINDOW_SCHEMA)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
@@ -49,8 +62,10 @@ def read_trend(spark: SparkSession, path: str) -> DataFrame:
     counts = _latest(read_table(spark, path, WINDOW_SCHEMA)).drop("batch_id")
     # A window's count is also the previous count of the window an hour later.
     own = counts.withColumn("previous_count", F.lit(0).cast("long"))
-    later = counts.select((F.col("window_start") + F.expr("INTERVAL 1 HOUR")), "ad_id",
-                          F.lit(0).cast("long"), "click_count")
+    # The last windows that a timestamp can hold have none.
+    later = counts.where(F.unix_seconds("window_start") < LAST_SECOND - HOUR).select(
+        F.timestamp_seconds(F.unix_seconds("window_start") + HOUR), "ad_id",
+        F.lit(0).cast("long"), "click_count")
     return (own.union(later).groupBy("window_start", "ad_id")
             .agg(F.sum("click_count").alias("click_count"),
                  F.sum("previous_count").alias("previous_count"))

@@ -13,7 +13,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["user_visit_action", "user_info", "city_info", "product_info", "ads_log",
-          "blocked_users"]
+          "blocked_users", "blacklist_additions"]
 
 
 def data_dir(name: str) -> str:

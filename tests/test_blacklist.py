@@ -87,7 +87,7 @@ def test_closed_form_matches_sequential_model(spark):
         bl = spark.createDataFrame([(u,) for u in blocked], "user_id string")
         got = ads.admitted_clicks(_batched_clicks(recs), bl, THRESHOLD)
         assert {(r.partition, r.offset) for r in got.collect()} == admitted
-        changed = ads.replay_counters(_batched_clicks(recs), bl, THRESHOLD)
+        changed = ads.replay_counters(ads.batch_counts(_batched_clicks(recs)), bl, THRESHOLD)
         latest = {(r.user_id, r.day, r.ad_id): r.click_count
                   for r in ads.latest_counters(changed).collect()}
         assert latest == counters
@@ -106,10 +106,11 @@ def test_replay_in_ranges_continues_from_the_published_tables(spark):
     st.create_state_tables(spark, root)
     st.write_blacklist(spark.createDataFrame([("u4",)], "user_id string"), root, st.START_BATCH,
                        batch_id=st.START_BATCH)
-    clicks, first = _batched_clicks(_spark_records(spark, rows)), int(START.timestamp()) // 3600
+    counts = ads.batch_counts(_batched_clicks(_spark_records(spark, rows)))
+    first = int(START.timestamp()) // 3600
     for write_id in (0, 1, 2, 2):   # the last range runs twice
         start = first + 2 * write_id
-        replay_range(clicks, root, start, start + 1 if write_id < 2 else start + 99, write_id,
+        replay_range(counts, root, start, start + 1 if write_id < 2 else start + 99, write_id,
                      THRESHOLD)
     assert {(r.user_id, r.day, r.ad_id): r.click_count
             for r in st.read_counters(spark, root).collect()} == counters
@@ -172,15 +173,36 @@ def test_processing_a_batch_twice_leaves_the_same_tables(spark):
 def test_replay_counters_never_ship_raw_clicks_per_user(spark):
     recs = _spark_records(spark, _records(3))
     bl = spark.sql("SELECT 'u4' AS user_id")   # of known size, as a stored list is
-    plan = plan_text(ads.replay_counters(_batched_clicks(recs), bl))
-    # Partial aggregation before the first shuffle; the user shuffle sees counts.
+    plan = plan_text(ads.replay_counters(ads.batch_counts(_batched_clicks(recs)), bl))
     assert "partial_count" in plan
-    # One shuffle by user serves both windows: none is keyed on (user, day, ad).
-    assert plan.count("REPARTITION_BY_COL") == 1
-    assert not re.search(r"hashpartitioning\(user_id#\d+, day#\d+, ad_id#\d+, \d+\)", plan)
+    # No window gathers a user: they run by user, day and ad, and what blocks a
+    # user is a minimum, aggregated before it is shuffled.
+    windows = re.findall(r"windowspecdefinition\((.*?) ASC", plan)
+    assert windows and all(re.match(r"user_id#\d+, day#\d+, ad_id#\d+, batch_id", w) for w in windows)
+    assert "partial_min" in plan
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
 
 
+def test_a_batch_reads_only_the_days_of_its_clicks(spark):
+    root = tempfile.mkdtemp(prefix="days-test-")
+    st.create_state_tables(spark, root)
+    day = "user_id string, day date, ad_id string, click_count long"
+    counters = spark.createDataFrame([("u", dt.date(2026, 3, d), "1", d) for d in range(1, 9)]
+                                     + [("u", None, "1", 9)], day)
+    st.write_counters(counters, root, 0, batch_id=0)
+    # A made-up damage of the other days' files shows that they are not opened.
+    wanted = ["2026-03-02", "2026-03-05", None]
+    for folder, _, names in os.walk(st.counters_path(root)):
+        if not folder.endswith(("=2026-03-02", "=2026-03-05", "PARTITION__")):
+            for name in names:
+                if name.endswith(".parquet"):
+                    with open(os.path.join(folder, name), "w") as damaged:
+                        damaged.write("no table")
+    for days in (wanted, wanted[:1], []):
+        found = st.read_counters(spark, root, days=days).collect()
+        assert sorted(str(r.day) for r in found) == sorted(map(str, days))
+
+
 def test_live_job_runs_every_two_seconds_and_reads_outside_lists_afresh(spark):
     day = int(START.timestamp() * 1000)
 

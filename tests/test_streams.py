@@ -15,7 +15,7 @@ from shoptrail.streaming.counts import start_daily_counts_job
 from shoptrail.streaming.ingest import CLICK_SCHEMA, read_ingested, read_quarantine, start_ingest_job
 from shoptrail.streaming.trend import read_trend, start_trend_job
 from tests.compare import rows_of_spark
-from tests.test_blacklist import _records, _spark_records, _write_hour_files
+from tests.test_blacklist import START, _records, _spark_records, _write_hour_files
 
 
 def _folders(prefix):
@@ -81,6 +81,23 @@ def test_trend_does_not_depend_on_batches_or_restarts(spark):
     assert run("parts", 2) == run("whole", 10) != {}
 
 
+def test_trend_takes_every_time_that_a_timestamp_holds(spark):
+    # Made-up records: the last possible time, one too late for a timestamp, and 1970.
+    rows = [("ads_log", 0, i, START, f"{ms},a,b,u,9")
+            for i, ms in enumerate(("9223372036854775", "9" * 30, "0", "3600000"))]
+    work, source = _folders("late-trend-test-")
+    _write_hour_files(source, rows, [0])
+    path = os.path.join(work, "windows")
+    start_trend_job(ad_record_stream(spark, folder=source), path, os.path.join(work, "ck"),
+                    trigger=AVAILABLE_NOW).awaitTermination()
+    found = {r.s: (r.click_count, r.previous_count) for r in read_trend(spark, path).selectExpr(
+        "unix_seconds(window_start) AS s", "click_count", "previous_count").collect()}
+    last = 9223372036854775 // 1000 // 600 * 600
+    assert found == {**{s: (1, 0) for s in range(-3000, 601, 600)},
+                     **{s: (1, 1) for s in range(600, 3601, 600)},
+                     **{last - 600 * i: (1, 0) for i in range(6)}}
+
+
 def test_merging_bounds_the_folders_and_survives_retries(spark, monkeypatch):
     monkeypatch.setattr(bt, "MERGE_EVERY", 2)
     rows = _records(7)
