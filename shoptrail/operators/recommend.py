@@ -8,7 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions import is_click, split_id_list
+from shoptrail.functions import split_id_list
 from shoptrail.operators.cohort import user_key
 from shoptrail.session import run_dir
 
@@ -25,7 +25,8 @@ def product_interest(actions: DataFrame, users: DataFrame, products: DataFrame)
         return F.transform(F.coalesce(products, F.array().cast("array<long>")), lambda p: F.struct(
             p.alias("product_id"), F.lit(weight).alias("weight"), F.lit(click).alias("clicks")))
 
-    clicked = F.when(is_click(), F.array("click_product_id"))
+    # A click may name a product but no category.
+    clicked = F.when(F.col("click_product_id") > -1, F.array("click_product_id"))
     return (actions.select(user_key().alias("user_id"), F.inline(F.concat(
                 parts(clicked, CLICK_WEIGHT, 1), parts(ids("order_product_ids"), ORDER_WEIGHT, 0),
                 parts(ids("pay_product_ids"), PAY_WEIGHT, 0))))

@@ -59,7 +59,8 @@ def category_purchase_funnel(actions: DataFrame) -> DataFrame:
         return touched.where(F.col("type") == kind)
 
     clicked = step(ACTION_CLICK).groupBy(*key).agg(F.min("action_time").alias("clicked_at"))
-    ordered = (step(ACTION_ORDER).join(clicked, key).where("action_time >= clicked_at")
+    # At most one row per second of a session and category meets in a task.
+    ordered = (step(ACTION_ORDER).distinct().join(clicked, key).where("action_time >= clicked_at")
                .groupBy(*key).agg(F.min("action_time").alias("ordered_at")))
     paid = step(ACTION_PAY).groupBy(*key).agg(F.max("action_time").alias("paid_at"))
     return (clicked.join(ordered, key, "left").join(paid, key, "left")
@@ -106,3 +107,42 @@ def search_attribution(actions: DataFrame) -> DataFrame:
         "keyword", "searches", F.lit(0).alias("orders"), F.lit(0).alias("payments"))
     return (searched.union(credited).groupBy("keyword")
             .agg(*(F.sum(name).alias(name) for name in ("searches", "orders", "payments"))))
+
+
+def open_sessions(actions: DataFrame) -> DataFrame:
+    """Sessions started, open, and open at once, for each minute with an action.
+
+    A session is open from its first to its last second. Only starts and ends are
+    counted, per second, and running totals of them give the sessions open: within
+    a day over its seconds, and across days over one row a day.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    times = actions.select("session_id", F.timestamp_diff(
+        "SECOND", epoch, wall_clock("action_time")).alias("at")).where("at IS NOT NULL")
+    lasting = times.groupBy("session_id").agg(F.min("at").alias("start"), F.max("at").alias("end"))
+
+    def change(at: str, started: int, ended: int, active: int) -> F.Column:
+        return F.struct(F.expr(at).alias("at"), F.lit(started).alias("started"),
+                        F.lit(ended).alias("ended"), F.lit(active).alias("active"))
+
+    changes = lasting.select(F.inline(F.array(change("start", 1, 0, 0), change("end + 1", 0, 1, 0))))
+    active = times.select((F.col("at") - F.pmod("at", F.lit(60))).alias("at")).distinct()
+    seconds = (changes.union(active.select("at", F.lit(0), F.lit(0), F.lit(1))).groupBy("at")
+               .agg(*(F.sum(c).alias(c) for c in ("started", "ended", "active")))
+               .withColumn("day", F.col("at") - F.pmod("at", F.lit(86_400)))
+               .withColumn("minute", F.col("at") - F.pmod("at", F.lit(60))))
+    # One row per calendar day is left for this window.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (seconds.groupBy("day").agg(F.sum(F.col("started") - F.col("ended")).alias("kept"))
+            .select("day", F.coalesce(F.sum("kept").over(earlier), F.lit(0)).alias("before")))
+    in_day = (Window.partitionBy("day").orderBy("at")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    now = F.sum(F.col("started") - F.col("ended")).over(in_day) + F.col("before")
+    return (seconds.join(days, "day").withColumn("now", now).groupBy("minute")
+            # Those open from before are what is left at the first second, without its starts.
+            .agg(F.sum("active").alias("active"), F.sum("started").alias("started"),
+                 F.min_by(F.col("now") - F.col("started"), "at").alias("kept"),
+                 F.max("now").alias("peak_sessions"))
+            .where("active > 0")
+            .select(F.timestamp_seconds("minute").alias("minute"), "started",
+                    (F.col("kept") + F.col("started")).alias("open_sessions"), "peak_sessions"))

@@ -1,61 +1,73 @@
 """The nightly run: load each landed day, report the past week, then all reports.
 
 Every step replaces what an earlier run of it wrote, so a day can be loaded
-again at any time.
+again at any time. A day's clicks, orders and payments per category are stored
+with it, and weekly reports add up seven of these small summaries.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators import categories as cat
-from shoptrail.operators.cohort import filter_date_range
-from shoptrail.operators.ingest import type_actions
+from shoptrail.operators.ingest import DATE_FORMAT, type_actions
+from shoptrail.operators.ranking import top_k_global
 from shoptrail.plans.actions import _ACTION_TYPE_SQL, _CATS_SQL
 from shoptrail.plans.params import MARCH_2026, ReportParams
 from shoptrail.plans.reports import report_run, table_overwrite
-from shoptrail.schema import RAW_ACTION_SCHEMA, TYPED_ACTION_SCHEMA
+from shoptrail.schema import RAW_ACTION_SCHEMA, TYPED_ACTION_SCHEMA, conform_actions
+from shoptrail.session import run_dir
 from shoptrail.sources import catalog
 from shoptrail.sources.tables import Tables
 
 NIGHTLY_DATABASE = "shop_nightly"
 ACTIONS, QUARANTINE = "user_visit_action", "user_visit_action_quarantine"
-WEEKLY = "weekly_top_categories"
-NO_DAY = "none"  # the quarantine day of rows without a date
+DAY_TOTALS, WEEKLY = "daily_category_counts", "weekly_top_categories"
+NO_DAY = "none"  # stands for the rows whose date is none
 DAYS = 7
-WEEKLY_SCHEMA = ("place int, category_id string, click_count long, order_count long, "
-                 "pay_count long, report_date date")
+COUNTS = ["click_count", "order_count", "pay_count"]
+_COUNT_FIELDS = ", ".join(f"{name} long" for name in COUNTS)
+TOTALS_SCHEMA = f"category_id string, {_COUNT_FIELDS}, date date"
+WEEKLY_SCHEMA = f"place int, category_id string, {_COUNT_FIELDS}, report_date date"
+QUARANTINE_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                              for f in RAW_ACTION_SCHEMA.fields) + ", landed string"
 
 
 def create_tables(spark: SparkSession, database: str) -> None:
-    """Empty action, quarantine and weekly report tables, partitioned by day."""
+    """Empty action, quarantine, day total and weekly report tables, stored by day."""
     for table, schema, day in ((ACTIONS, TYPED_ACTION_SCHEMA, "date"),
-                               (QUARANTINE, RAW_ACTION_SCHEMA, "date"),
+                               (QUARANTINE, QUARANTINE_SCHEMA, "landed"),
+                               (DAY_TOTALS, TOTALS_SCHEMA, "date"),
                                (WEEKLY, WEEKLY_SCHEMA, "report_date")):
         catalog.overwrite_table(spark.createDataFrame([], schema), database, table, [day])
 
 
+def landing_day() -> Column:
+    """The day a raw action landed, or :data:`NO_DAY` if its ``date`` is no day."""
+    is_day = F.try_to_date("date", DATE_FORMAT).isNotNull()
+    return F.when(is_day, F.col("date")).otherwise(NO_DAY)
+
+
 def load_day(landed: DataFrame, day: str, database: str) -> None:
     """Store the raw actions that landed on ``day``, replacing an earlier load.
 
     Rows whose ``date`` or ``action_time`` does not parse go to the quarantine
-    table. The day :data:`NO_DAY` stands for rows without a date.
+    table; those without a day are all loaded as :data:`NO_DAY`. The day's counts
+    per category are stored as well.
     """
-    of_day = F.expr("date IS NULL OR date = ''") if day == NO_DAY else F.col("date") == day
-    typed, rejected = type_actions(landed.where(of_day))
-    if _is_day(day):
+    typed, rejected = type_actions(landed.where(landing_day() == day))
+    catalog.replace_partition(rejected, database, QUARANTINE, "landed", day)
+    if day != NO_DAY:
         catalog.replace_partition(typed.drop("date"), database, ACTIONS, "date", day)
-    catalog.replace_partition(rejected.drop("date"), database, QUARANTINE, "date", day)
+        stored = _of_day(landed.sparkSession.table(f"{database}.{ACTIONS}"), day)
+        counts = cat.category_counts(conform_actions(stored))
+        catalog.replace_partition(counts.select("category_id", *COUNTS), database, DAY_TOTALS,
+                                  "date", day)
 
 
-def _is_day(text: str) -> bool:
-    try:
-        return dt.date.fromisoformat(text).isoformat() == text
-    except ValueError:
-        return False
+def _of_day(rows: DataFrame, day: str) -> DataFrame:
+    return rows.where(F.col("date") == F.lit(day).cast("date"))
 
 
 def report_week(spark: SparkSession, day: str, database: str, k: int = cat.TOP_K) -> None:
@@ -63,37 +75,58 @@ def report_week(spark: SparkSession, day: str, database: str, k: int = cat.TOP_K
 
     A day without stored rows has an empty report.
     """
-    first = (dt.date.fromisoformat(day) - dt.timedelta(days=DAYS - 1)).isoformat()
-    stored = Tables(spark, database=database).actions
-    top = cat.top_categories(filter_date_range(stored, first, day), k)
-    if filter_date_range(stored, day, day).isEmpty():
-        top = top.limit(0)
+    last = F.lit(day).cast("date")
+    totals = catalog.read_table(spark, database, DAY_TOTALS)
+    week = (totals.where(F.col("date").between(F.date_sub(last, DAYS - 1), last))
+            .groupBy("category_id").agg(*(F.sum(name).alias(name) for name in COUNTS)))
+    if _of_day(catalog.read_table(spark, database, ACTIONS), day).isEmpty():
+        week = week.limit(0)
     # At most k rows are left to number.
     place = F.row_number().over(Window.orderBy(*cat.category_order()))
-    catalog.replace_partition(top.select(place.alias("place"), "category_id", "click_count",
-                                         "order_count", "pay_count"),
+    top = top_k_global(week, cat.category_order(), k)
+    catalog.replace_partition(top.select(place.alias("place"), "category_id", *COUNTS),
                               database, WEEKLY, "report_date", day)
 
 
+def reload_day(landed: DataFrame, day: str, database: str, k: int = cat.TOP_K) -> None:
+    """Load ``day`` again and renew every report that it is part of: its own and
+    those of the stored days up to six days later."""
+    spark = landed.sparkSession
+    load_day(landed, day, database)
+    if day != NO_DAY:
+        first = F.lit(day).cast("date")
+        later = (catalog.read_table(spark, database, DAY_TOTALS).select("date").distinct()
+                 .where((F.col("date") > first) & (F.col("date") < F.date_add(first, DAYS))))
+        for date in [day, *(row["date"] for row in later.select(F.col("date").cast("string"))
+                            .collect())]:
+            report_week(spark, date, database, k)
+
+
 def nightly_reports(spark: SparkSession, folder: str, params: ReportParams = MARCH_2026,
                     database: str = NIGHTLY_DATABASE) -> DataFrame:
     """Load the log by landing day, oldest first, with a weekly report after each.
 
+    The log is first dealt out by landing day, so each load reads its own day only.
     The dimension tables are loaded into the same database first. After the last
     day the four reports are run on the stored tables and written to it as well.
     Returns the weekly reports.
     """
-    actions = Tables.of(spark, folder).actions
     table_overwrite(spark, folder, database)
     create_tables(spark, database)
-    days = sorted({row["date"] or NO_DAY for row in actions.select("date").distinct().collect()})
+    landed = run_dir(spark, "landed-actions")
+    (Tables.of(spark, folder).actions.withColumn("landed", landing_day()).hint("rebalance", "landed")
+     .write.partitionBy("landed").parquet(landed))
+    schema = RAW_ACTION_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
+    actions = spark.read.schema(f"{schema}, landed string").parquet(landed)
+    days = [row["landed"] for row in actions.select("landed").distinct()
+            .orderBy(F.try_to_date("landed", DATE_FORMAT)).collect()]
     for day in days:
-        load_day(actions, day, database)
-        if _is_day(day):
+        load_day(actions.where(F.col("landed") == day), day, database)
+        if day != NO_DAY:
             report_week(spark, day, database, params.top_categories)
     report_run(spark, Tables(spark, database=database), params, database)
-    return catalog.read_table(spark, database, WEEKLY, [
-        "report_date", "place", "category_id", "click_count", "order_count", "pay_count"])
+    return catalog.read_table(spark, database, WEEKLY, ["report_date", "place", "category_id",
+                                                        *COUNTS])
 
 
 NIGHTLY_REPORTS_SQL = f"""WITH stored AS (

@@ -138,30 +138,55 @@ def test_report_run_writes_every_report(spark):
         assert got[table] == written.count()
 
 
+def _raw_actions(spark, rows):
+    """Made-up raw actions with a date, a time, a session and a click category."""
+    given = spark.createDataFrame(
+        rows, "date string, action_time string, session_id string, click_category_id long")
+    return given.select("*", *(F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in RAW_ACTION_SCHEMA.fields if f.name not in given.columns))
+
+
 def test_a_day_loaded_again_replaces_itself_and_bad_rows_are_kept_apart(spark):
-    # Made-up rows: two good ones, a bad time, a bad day and no day.
-    columns = "date string, action_time string, session_id string, click_category_id long"
-    rows = [("2026-03-05", "2026-03-05 10:00:00", "a", 1), ("2026-03-06", "2026-03-05 10:00:00", "b", 2),
-            ("2026-03-06", "soon", "c", 3), ("it's", "2026-03-05 10:00:00", "d", 4),
-            (None, "2026-03-05 10:00:00", "e", 5)]
-    given = spark.createDataFrame(rows, columns)
-    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_ACTION_SCHEMA.fields
-               if f.name not in given.columns]
-    landed = given.select("*", *missing)
+    # Two good rows, a bad time, two bad days, no day, and a day of the year 0.
+    at = "2026-03-05 10:00:00"
+    landed = _raw_actions(spark, [
+        ("2026-03-05", at, "a", 1), ("2026-03-06", at, "b", 2), ("2026-03-06", "soon", "c", 3),
+        ("it's", at, "d", 4), ("2026-02-30", at, "d", 4), (None, at, "e", 5),
+        ("0000-03-05", at, "f", 6)])
     catalog.create_database(spark, "nightly_test", run_dir(spark, "nightly-test"))
     nightly.create_tables(spark, "nightly_test")
 
     def stored(table):
-        return sorted((str(r["date"]), r["session_id"])
-                      for r in spark.table(f"nightly_test.{table}").collect())
+        return sorted((r["date"] or "", r["session_id"]) for r in spark.table(
+            f"nightly_test.{table}").select(F.col("date").cast("string"), "session_id").collect())
 
-    for day in ("2026-03-05", "2026-03-06", "it's", nightly.NO_DAY, "2026-03-06"):
+    for day in ("0000-03-05", "2026-03-05", "2026-03-06", nightly.NO_DAY, "2026-03-06"):
         nightly.load_day(landed, day, "nightly_test")
-    assert stored(nightly.ACTIONS) == [("2026-03-05", "a"), ("2026-03-06", "b")]
-    assert stored(nightly.QUARANTINE) == [("2026-03-06", "c"), ("it's", "d"), ("none", "e")]
+    good = [("0000-03-05", "f"), ("2026-03-05", "a"), ("2026-03-06", "b")]
+    assert stored(nightly.ACTIONS) == good
+    assert stored(nightly.QUARANTINE) == [("", "e"), ("2026-02-30", "d"), ("2026-03-06", "c"),
+                                          ("it's", "d")]
     nightly.load_day(landed.where("session_id = 'a'"), "2026-03-06", "nightly_test")
-    assert stored(nightly.ACTIONS) == [("2026-03-05", "a")]
+    assert stored(nightly.ACTIONS) == good[:2]
     for day in ("2026-03-05", "2026-03-06"):
         nightly.report_week(spark, day, "nightly_test")
     assert [(str(r.report_date), r.place, r.category_id)
             for r in spark.table(f"nightly_test.{nightly.WEEKLY}").collect()] == [("2026-03-05", 1, "1")]
+
+
+def test_a_day_loaded_again_renews_the_reports_it_is_part_of(spark):
+    days = [f"2026-03-{d:02d}" for d in (1, 3, 7, 8)]
+    landed = _raw_actions(spark, [(day, f"{day} 10:00:00", "s", 1) for day in days])
+    catalog.create_database(spark, "renewed_test", run_dir(spark, "renewed-test"))
+    nightly.create_tables(spark, "renewed_test")
+    for day in days:
+        nightly.load_day(landed, day, "renewed_test")
+        nightly.report_week(spark, day, "renewed_test")
+
+    def clicks():
+        return {str(r.report_date): r.click_count
+                for r in spark.table(f"renewed_test.{nightly.WEEKLY}").collect()}
+
+    assert clicks() == dict(zip(days, (1, 2, 3, 3)))
+    nightly.reload_day(landed.union(landed), days[0], "renewed_test")
+    assert clicks() == dict(zip(days, (2, 3, 4, 3)))
