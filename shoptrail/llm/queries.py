@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import (
-    chat, decontamination, fingerprints, licenses, packing, personal_data, quality, secret_scan,
-    simhash, token_files)
+    chat, decontamination, fingerprints, licenses, merkle, packing, personal_data, quality,
+    secret_scan, simhash, token_files, warc, whitening)
 from shoptrail.llm.spans import count_kind, spans_text
 from shoptrail.session import run_dir
 
@@ -112,3 +112,46 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """``conv_id, n_turns, text`` of every conversation that begins no longer one."""
     return chat.rendered_conversations(_table(spark, folder, "conversations"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages written as WARC archives and read back: ``page_id, payload_bytes,
+    payload_digest, record_type, refers_to``."""
+    files = warc.write_warc(_table(spark, folder, "pages"), run_dir(spark, "page-archives"))
+    return (warc.read_warc(files, with_payload=False).where("problem IS NULL")
+            .select(F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type",
+                    F.col("refers_to").cast("long")))
+
+
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document checked against a manifest of all, a fifth of them after their
+    texts were put in lower case: ``doc_id, leaf, subroot, root, proof_sha256,
+    folded_root, verified``."""
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    text = F.when(changed, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    return merkle.audited(_table(spark, folder, "documents"), run_dir(spark, "manifest"),
+                          {"text": text})
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's whitened components: ``vec_id, component, n, deviation,
+    whitened, explained, identity_error``."""
+    rows = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(rows)
+    schema = ("vec_id long, component int, n long, deviation long, whitened double, "
+              "explained double, identity_error double")
+    if model is None:
+        return spark.createDataFrame([], schema)
+    path = run_dir(spark, "whitened")
+    whitening.whitened(rows, model).drop("embedding").write.parquet(path)
+    found = spark.read.parquet(path)
+    shares = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    error = whitening.identity_error(found, len(model.explained))
+    return (found.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+            .select("vec_id", (F.col("i") + 1).alias("component"),
+                    F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("i")).alias("explained"),
+                    F.lit(error).alias("identity_error")))

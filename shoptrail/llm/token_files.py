@@ -20,23 +20,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoptrail.llm.files import located
 from shoptrail.llm.tokens import encoder
 
 ROWS_PER_BATCH = 64
 
 
-def _located(path: str) -> tuple[fs.FileSystem, str]:
-    """File system and plain path of a path or URI as Spark writes them."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-
-
 class TokenFile:
     """Random access to the sequences and tokens of one file."""
 
     def __init__(self, path: str):
-        files, plain = _located(path)
+        files, plain = located(path)
         source = (pa.memory_map(plain) if isinstance(files, fs.LocalFileSystem)
                   else files.open_input_file(plain))
         self.reader = pa.ipc.open_file(source)
@@ -64,7 +58,7 @@ class _Writer:
     def __init__(self, folder: str, task: int, length: int, id_type: np.dtype):
         self.length, self.id_type = length, id_type
         self.path = posixpath.join(folder, f"tokens-{task:06d}-{uuid.uuid4().hex[:12]}.arrow")
-        files, plain = _located(self.path)
+        files, plain = located(self.path)
         files.create_dir(posixpath.dirname(plain), recursive=True)
         self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(id_type), length)),
                                  ("mask", pa.list_(pa.bool_(), length))])
