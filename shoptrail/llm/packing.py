@@ -122,7 +122,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
                      pa.int64(), pa.int64()]
             rows, size = [], 0
             for doc_id, ids in zip(batch["doc_id"].to_pylist(),
-                                   words.encode(text.as_py() for text in batch["text"])):
+                                   words.encode_column(batch["text"])):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]

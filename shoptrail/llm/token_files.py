@@ -121,8 +121,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         for batch in batches:
             writer = writer or _Writer(f"{folder}/data", task, length,
                                        np.dtype(np.uint16 if small else np.uint32))
-            places = [writer.add(ids + end)
-                      for ids in words.encode(text.as_py() for text in batch["text"])]
+            places = [writer.add(ids + end) for ids in words.encode_column(batch["text"])]
             count = batch.num_rows
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([task] * count, pa.int64()),
