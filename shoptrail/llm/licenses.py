@@ -156,14 +156,15 @@ def _licence_names() -> dict[str, str]:
 
 NAMES = _licence_names()
 # "... is licensed under the terms of the <names>, see LICENSE for details", in normalised words.
-# What is denied, past or conditional grants nothing.
-_NOTICE = (r"^(?:(?!(?:not|never|no|if|unless|until|was|were|formerly|previously|cannot|whether) )"
-           r"[a-z0-9]+ ){0,20}?"
-           r"(?:licen[sc]ed|released|distributed|available|provided|published|covered|shared)"
-           r" (?:to you )?(?:under|by) (?:(?:an?|the|both|either|of|terms|and|conditions) )*"
+_GRANT = (r"(?:^| )(?:licen[sc]ed|released|distributed|available|provided|published|covered|shared)"
+          r" (?:to you )?(?:under|by) (?=.)")
+_NOTICE = (_GRANT + r"(?:(?:an?|the|both|either|of|terms|and|conditions) )*+"
            r"(.+?)(?: (?:see|for (?:details|more)|which|a copy|as (?:found|described|stated|published)|"
            r"(?:that can be )?found in|you (?:can|may)|unless|at your option$|https?|"
            r"in the licen[sc]e file) ?.*)?$")
+# What is denied, past or conditional before it grants nothing.
+_DENIED = (r"(?:^| )(?:not|never|no|if|unless|until|was|were|formerly|previously|cannot|whether)"
+           r"(?: |$)")
 _FILLERS = (r"\b(?:the|an?|gnu|licen[sc]es?|version|v|international|unported|generic|software|"
             r"opensource|open source|style)\b|\bv(?=[0-9])|(?<=gpl)v?(?=[0-9])")
 _OR_LATER = r"\bor (?:at your option )?(?:any )?(?:later|newer|above|higher)\b"
@@ -199,7 +200,8 @@ ANY_NOTICE = (r"(?i)licen|\b[al]?gpl|(?:under|by)\s+(?:the\s+)?(?:cc|mit)\b|perm
               r"|redistribut|warranty|endorse|public\s+domain|rights\s+reserved")
 # A sentence ends at these marks before white space; "2.0" does not end one,
 # nor does "v." before its number or "Inc." before "nor".
-_SENTENCE_END = r"(?<!\bv)[.!?:;]+(?=\s|$)(?![^A-Za-z0-9]*nor\b)"
+# The search begins with the first of several marks, so a long row of them is read once.
+_SENTENCE_END = r"(?<!\bv)(?<!(?<!\bv)[.!?:;])[.!?:;]++(?=\s|$)(?![^A-Za-z0-9]*+nor\b)"
 # So does it at a line without words, such as the bare "#" of a comment.
 _PARAGRAPH_END = r"\n[^A-Za-z0-9\n]*(?=\n)"
 # Who holds the copyright, up to the end of the line or a reservation of rights.
@@ -223,7 +225,8 @@ def _sentence_ids(text: Column, pattern: str) -> Column:
     known = F.create_map(*(F.lit(value) for name, sentence in SENTENCES.items()
                            for value in (normalised(sentence), name)))
     def identifiers(sentence: Column) -> Column:
-        name = F.regexp_extract(sentence, _NOTICE, 1)
+        name = F.when(F.get(F.split(sentence, _GRANT, 2), 0).rlike(_DENIED), "").otherwise(
+            F.regexp_extract(sentence, _NOTICE, 1))
         return (F.when(F.map_contains_key(known, sentence), F.array(F.try_element_at(known, sentence)))
                 .when(name != "", F.transform(_named_licences(name),
                                               lambda licence: F.concat(F.lit(_NAMED), licence)))
@@ -246,7 +249,7 @@ def _matched_licences(ids: Column) -> Column:
     start = F.struct(F.array_join(F.transform(ids, lambda name: F.concat(
         F.lit("<"), name, F.lit(">"))), "").alias("left"),
         F.transform(F.filter(ids, lambda name: name.startswith(_NAMED)),
-                    lambda name: F.substring(name, len(_NAMED) + 1, 100)).alias("found"))
+                    lambda name: F.substring(name, F.lit(len(_NAMED) + 1), F.length(name))).alias("found"))
     return F.aggregate(rules, start, step, lambda state: state["found"])
 
 
@@ -254,7 +257,7 @@ def with_licences(docs: DataFrame) -> DataFrame:
     """``docs`` plus ``licence_sentences`` and ``licences``.
 
     Notices are read both line by line and with the lines of a paragraph
-    joined, as licence texts are wrapped. The identifiers of the sentences are
+    joined, as licence texts are wrapped. Texts may be of any length. The identifiers of the sentences are
     in order, those found only in joined lines last. Null and empty texts have
     neither; existing columns of these names are replaced.
     """

@@ -8,6 +8,8 @@ shortly before the span raise that.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,22 +88,24 @@ def passes_mod97(account: Column) -> Column:
     return F.aggregate(characters(turned), F.lit(0), step) == 1
 
 
+_spans = partial(match_spans, context=CONTEXT_CHARS)
+
+
 def base_personal_data(text: Column) -> Column:
     """Confirmed addresses, card and phone numbers, sorted by start, then kind."""
     return F.array_sort(F.concat(
-        match_spans(text, "email", 0, EMAIL),
-        match_spans(text, "ip", 1, IP,
-                    lambda value: value.rlike(rf"^{_IP_PART}(\.{_IP_PART}){{3}}$")),
-        match_spans(text, "card", 2, CARD,
-                    lambda value: F.length(_digits(value)).between(14, 19)
-                    & passes_luhn(_digits(value))),
-        match_spans(text, "phone", 3, PHONE,
-                    lambda value: F.length(_digits(value)).between(10, 15))))
-
-
-def _score(text: Column, span: Column) -> Column:
-    before = F.lower(F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                                 F.least(span["start"], F.lit(CONTEXT_CHARS))))
+        _spans(text, "email", 0, EMAIL),
+        _spans(text, "ip", 1, IP,
+               lambda value: value.rlike(rf"^{_IP_PART}(\.{_IP_PART}){{3}}$")),
+        _spans(text, "card", 2, CARD,
+               lambda value: F.length(_digits(value)).between(14, 19)
+               & passes_luhn(_digits(value))),
+        _spans(text, "phone", 3, PHONE,
+               lambda value: F.length(_digits(value)).between(10, 15))))
+
+
+def _score(span: Column) -> Column:
+    before = F.lower(span["context"])
     score = F.lit(0.0)
     for kind, (proven, words) in SCORES.items():
         score = F.when(span["kind"] == kind,
@@ -114,14 +118,14 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` plus ``known_data`` (confirmed spans of :data:`BASE_KINDS`) and
     ``personal_data``: those and bank accounts, each with its ``score``.
 
-    Null and empty texts have no spans; existing columns of these names are
+    Null and empty texts have no spans, and texts may be of any length; existing columns of these names are
     replaced.
     """
     text = F.col("text")
     spans = F.array_sort(F.concat("known_data",
-                                  match_spans(text, "account", 4, ACCOUNT, passes_mod97)))
+                                  _spans(text, "account", 4, ACCOUNT, passes_mod97)))
     return (docs.withColumn("known_data", base_personal_data(text))
             .withColumn("personal_data", F.transform(spans, lambda span: F.struct(
                 span["start"].alias("start"), span["kind"].alias("kind"),
                 span["end"].alias("end"), span["value"].alias("value"),
-                _score(text, span).alias("score")))))
+                _score(span).alias("score")))))

@@ -5,17 +5,20 @@ Known forms are matched by pattern: values assigned to names such as
 long strings are secrets if a window of them looks random: the Shannon entropy
 of the window's characters, kept up to date from their counts as the window
 slides, reaches a share of the most that its length allows, by the string's
-character class, and the string does not consist of pronounceable words. Paths and assignments are cut into their parts first, and well-known
-harmless parts are let off.
+character class, and the string does not consist of pronounceable words. Paths
+and assignments are cut into their parts first, and well-known harmless parts are
+let off. Texts may be of any length, also if they hold one endless word.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import set_aside
-from shoptrail.llm.spans import characters, match_spans
+from shoptrail.llm.spans import characters, match_spans, without_spans
 
 ASSIGNED = (r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?"
             r"([A-Za-z0-9+/_.=-]+)")
@@ -33,6 +36,7 @@ CANDIDATE = (r"(?:(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?:sha(?:1|256|384|
 BASE_KINDS = ("assign", "access", "hex")
 
 WINDOW = 24
+_ZERO = 32  # the character code that stands for a count of 0
 HEX_ENTROPY = 3.0  # bits a character
 # Least share of the largest entropy of a window, which about one random string in
 # a hundred falls short of; the first class that fits holds.
@@ -44,7 +48,7 @@ ENTROPY_SHARES = [
     ("", 0.84),                                   # base62 and base64
 ]
 # Syllables and abbreviations. Names and long words leave little beside them.
-_WORDS = (r"[A-Z]?[b-df-hj-np-tv-xz]{0,2}(?:[aeiouy]{1,2}[b-df-hj-np-tv-xz]{1,3})+[aeiouy]?"
+_WORDS = (r"[A-Z]?[b-df-hj-np-tv-xz]{0,2}(?:[aeiouy]{1,2}[b-df-hj-np-tv-xz]{1,3})++[aeiouy]?"
           r"|[A-Z]{3,}(?![a-z])")
 
 # Placeholders, alphabets, UUIDs and checksums that name their algorithm.
@@ -57,35 +61,38 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     characters in a row (of all of them if there are fewer); ASCII only.
 
     With ``c`` the count of each character among ``m``, the entropy is
-    ``log2(m) - sum(c * log2(c)) / m``. A step changes two counts at most, so
-    only their terms of the sum are replaced.
+    ``log2(m) - sum(c * log2(c)) / m``. A step changes two counts at most, and only
+    these and their terms of the sum are replaced. The counts are the characters of
+    a string, in which one is replaced without touching the others.
     """
     codes = F.transform(characters(value), F.ascii)
     pairs = F.arrays_zip(codes.alias("enters"),
                          F.concat(F.array_repeat(F.lit(-1), window), codes).alias("leaves"))
+    terms = [count * math.log2(count) if count else 0.0 for count in range(window + 2)]
+    growth = F.array(*(F.lit(more - less) for less, more in zip(terms, terms[1:])))
+
+    def count_of(counts: Column, code: Column) -> Column:
+        return F.ascii(F.substring(counts, code + 1, F.lit(1))) - _ZERO
 
-    def term(count: Column) -> Column:
-        return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
+    def changed(counts: Column, code: Column, by: int) -> Column:
+        return F.overlay(counts, F.char(count_of(counts, code) + _ZERO + by), code + 1, F.lit(1))
 
     def step(state: Column, pair: Column) -> Column:
         enters, leaves = pair["enters"], pair["leaves"]
+        same, full = enters == leaves, leaves >= 0
+        left = F.when(full & ~same, changed(state["counts"], leaves, -1)).otherwise(state["counts"])
+        total = (state["total"] + F.get(growth, count_of(state["counts"], enters))
+                 - F.when(full, F.get(growth, count_of(state["counts"], leaves) - 1)).otherwise(0.0))
         size = F.least(state["size"] + 1, F.lit(window))
-        more = F.get(state["counts"], enters)
-        fewer = F.get(state["counts"], leaves)
-        change = (term(more + 1) - term(more)
-                  + F.when(leaves >= 0, term(fewer - 1) - term(fewer)).otherwise(0.0))
-        total = state["total"] + F.when(enters == leaves, 0.0).otherwise(change)
-        counts = F.transform(state["counts"], lambda count, code:
-                             count + (code == enters).cast("int") - (code == leaves).cast("int"))
-        return F.when(enters.isNull(), state).otherwise(F.struct(
-            size.alias("size"), counts.alias("counts"), total.alias("total"),
-            F.when(size < window, F.log2(size) - total / size)
-            .otherwise(F.greatest(F.when(state["size"] < window, 0.0).otherwise(state["most"]),
-                                  F.log2(size) - total / size)).alias("most")))
-
-    start = F.struct(F.lit(0).alias("size"), F.array_repeat(F.lit(0), 128).alias("counts"),
-                     F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
-    return F.aggregate(pairs, start, step, lambda state: state["most"])
+        return F.when(enters.isNull(), state).when(same, state).otherwise(F.struct(
+            size.alias("size"), changed(left, enters, 1).alias("counts"), total.alias("total"),
+            # Before the first whole window there is nothing to compare with.
+            F.when(full, F.least(state["least"], total)).otherwise(total).alias("least")))
+
+    start = F.struct(F.lit(0).alias("size"), F.lit(chr(_ZERO) * 128).alias("counts"),
+                     F.lit(0.0).alias("total"), F.lit(0.0).alias("least"))
+    return F.aggregate(pairs, start, step, lambda state: F.when(
+        state["size"] > 0, F.log2(state["size"]) - state["least"] / state["size"]).otherwise(0.0))
 
 
 def _looks_random(value: Column) -> Column:
@@ -130,22 +137,9 @@ def without_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     set to the new length of a changed text. All rows and columns stay.
     """
     text = F.col("text")
-
-    def cut(state: Column, span: Column) -> Column:
-        ahead = span["start"] >= state["at"]
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(ahead, F.concat(state["text"], F.substring(
-                span["text"], state["at"] + 1, span["start"] - state["at"]), F.lit(mark)))
-            .otherwise(state["text"]).alias("text"))
-
     plain, restore = set_aside(docs, "text", "n_chars")
-    found = with_secrets(plain)
-    spans = F.transform("secrets", lambda s: F.struct(s["start"], s["end"], text.alias("text")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    cleaned = F.aggregate(spans, start, cut, lambda state: F.concat(
-        state["text"], F.substring(text, state["at"] + 1, F.length(text))))
-    found = found.withColumn("changed", F.size("secrets") > 0)
+    found = with_secrets(plain).withColumn("changed", F.size("secrets") > 0)
+    cleaned = without_spans(text, F.col("secrets"), mark)
     result = found.withColumn("text", F.when(F.col("changed"), cleaned).otherwise(text))
     if "n_chars" in docs.columns:
         result = result.withColumn("n_chars", F.when(F.col("changed"), F.length("text"))
