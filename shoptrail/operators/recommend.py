@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime
 from functools import reduce
 
 from pyspark.ml.recommendation import ALS
@@ -9,12 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import split_id_list
-from shoptrail.operators.cohort import user_key
+from shoptrail.functions.time import wall_clock
+from shoptrail.operators.cohort import join_users, user_key
+from shoptrail.operators.regions import filter_product_clicks
 from shoptrail.session import run_dir
 
 CLICK_WEIGHT, ORDER_WEIGHT, PAY_WEIGHT = 1.0, 3.0, 5.0
 NUMBER_GROUPS = 4096
 
+_log = logging.getLogger(__name__)
+
 
 def product_interest(actions: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """``user_id, product_id, weight, clicks`` of known users and products."""
@@ -87,3 +93,62 @@ def product_recommendations(actions: DataFrame, users: DataFrame, products: Data
     return (ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
             .join(people, "user").join(items, "item").select("user_id", "place", "product_id")
             .union(idle))
+
+
+def _popularity(clicks: DataFrame) -> DataFrame:
+    """``product_id, popularity``: 1 for the product clicked most ``earlier``, ties by lower id.
+
+    Only the distinct click counts, few even in a long log, meet in one task.
+    """
+    counts = clicks.groupBy("product_id").agg(F.sum("earlier").alias("n")).where("n > 0")
+    above = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (counts.groupBy("n").agg(F.count("*").alias("products"))
+             .select("n", F.coalesce(F.sum("products").over(above), F.lit(0)).alias("ahead")))
+    place = F.row_number().over(Window.partitionBy("n").orderBy("product_id"))
+    return (counts.withColumn("place", place).join(ahead, "n")
+            .select("product_id", (F.col("ahead") + F.col("place")).alias("popularity")))
+
+
+def recommendation_backtest(actions: DataFrame, users: DataFrame, products: DataFrame,
+                            cutoff: datetime, k: int = 10) -> DataFrame:
+    """``user_id, new_products, popular_hits, learned_hits``: what ``k`` tips would have hit.
+
+    A user's new products are those clicked from ``cutoff`` on but not before.
+    Hits are the new products among the ``k`` most popular ones that the user
+    had not clicked, and among ``k`` products recommended from the actions
+    before the cutoff. Users without an earlier click or a new product are left
+    out. The mean hits of both methods are logged.
+    """
+    spark = actions.sparkSession
+    folder = run_dir(spark, "recommendation-backtest")
+    timed = actions.withColumn("at", wall_clock("action_time"))
+    before = F.col("at") < F.lit(cutoff).cast("timestamp_ntz")
+    (join_users(filter_product_clicks(timed), users).where("at IS NOT NULL")
+     .groupBy(user_key().alias("user_id"), F.col("click_product_id").alias("product_id"))
+     .agg(F.count_if(before).alias("earlier"))
+     .join(products.select("product_id"), "product_id", "left_semi")
+     .write.parquet(f"{folder}/clicks"))
+    clicks = spark.read.parquet(f"{folder}/clicks")
+
+    # A new product is a popular tip if fewer than k products are more popular,
+    # not counting those the user had clicked; no list of tips is needed per user.
+    passed = F.count_if(F.col("earlier") > 0).over(
+        Window.partitionBy("user_id").orderBy(F.asc_nulls_last("popularity")))
+    tips = product_recommendations(timed.where(before), users, products, k)
+    new = F.col("earlier") == 0
+    hits = (clicks.join(_popularity(clicks), "product_id", "left")
+            .withColumn("popular", F.col("popularity") - passed <= k)
+            .join(tips.withColumn("learned", F.lit(True)), ["user_id", "product_id"], "left")
+            .groupBy("user_id")
+            .agg(F.count_if(new).alias("new_products"),
+                 F.count_if(new & F.col("popular")).alias("popular_hits"),
+                 F.count_if(new & F.col("learned")).alias("learned_hits"),
+                 F.count_if(~new).alias("known"))
+            .where("new_products > 0 AND known > 0").drop("known"))
+    hits.write.parquet(f"{folder}/hits")
+    hits = spark.read.parquet(f"{folder}/hits")
+    tested, popular, learned = hits.agg(
+        F.count("*"), F.avg("popular_hits"), F.avg("learned_hits")).first()
+    _log.info("mean hits of %d tips over %d users: most popular %.3f, learned %.3f",
+              k, tested, popular or 0, learned or 0)
+    return hits
