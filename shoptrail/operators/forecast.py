@@ -73,9 +73,9 @@ def purchase_forecast(actions: DataFrame, users: DataFrame, cutoff: date,
     nobody or everybody paid in those weeks, all users share one score.
     """
     spark = actions.sparkSession
-    folder = run_dir(spark, "user-days")
-    user_days(actions, users).write.parquet(folder)
-    days = spark.read.parquet(folder)
+    folder = run_dir(spark, "purchase-forecast")
+    user_days(actions, users).write.parquet(f"{folder}/days")
+    days = spark.read.parquet(f"{folder}/days")
     past = days.where(F.col("day") < F.lit(cutoff))
     first_day = past.agg(F.min("day")).first()[0] or cutoff - timedelta(days=1)
 
@@ -85,7 +85,8 @@ def purchase_forecast(actions: DataFrame, users: DataFrame, cutoff: date,
     known = [_with_outcome(_behaviour(past, start, first_day), past, start)
              for start in starts if start > first_day]
     none = now.withColumn("paid", F.lit(False)).where(F.lit(False))
-    examples = reduce(DataFrame.union, known, none)
+    reduce(DataFrame.union, known, none).write.parquet(f"{folder}/examples")
+    examples = spark.read.parquet(f"{folder}/examples")
     examples = assembler.transform(examples).select("features", F.col("paid").cast("double"))
     payers, total = examples.agg(F.coalesce(F.sum("paid"), F.lit(0.0)), F.count("*")).first()
 
