@@ -15,19 +15,26 @@ In scripts written without spaces, each character is a word.
 from __future__ import annotations
 
 import math
+import pickle
+import posixpath
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoptrail.llm.columns import set_aside
+from shoptrail.llm.files import located
 from shoptrail.llm.text_arrays import (
     fold, shingle_hashes, text_slices, word_bounds, word_hashes)
+from shoptrail.session import run_dir
 
 LEAK_TYPE = T.ArrayType(T.StructType([
     T.StructField("item_id", T.LongType()), T.StructField("containment", T.DoubleType())]))
@@ -151,40 +158,53 @@ def _leaks(column: pa.Array, items: list[Item], index: list[SizeClass], threshol
     return found
 
 
-def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
-    block, size = [], 0
-    for row in items.select("item_id", "text").toLocalIterator():
-        block.append((row.item_id, row.text))
-        size += len(row.text or "")
-        if size >= block_chars:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def _write_indexes(items: DataFrame, width: int, threshold: float, block_chars: int) -> list[str]:
+    """Index ``items`` in blocks, one task and one file each; returns the files."""
+    folder = run_dir(items.sparkSession, "benchmark-index")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))]
+        if rows:
+            files, plain = located(f"{folder}/{uuid.uuid4().hex}")
+            files.create_dir(posixpath.dirname(plain), recursive=True)
+            with files.open_output_stream(plain) as sink:
+                pickle.dump(build_index(rows, width, threshold), sink, pickle.HIGHEST_PROTOCOL)
+            yield pa.RecordBatch.from_pydict({"file": [f"{folder}/{posixpath.basename(plain)}"]})
+
+    blocks = items.select("item_id", "text").repartition(math.ceil(chars / block_chars) or 1)
+    return [row.file for row in blocks.mapInArrow(write, "file string").collect()]
+
+
+@lru_cache(maxsize=1)
+def _read_index(file: str) -> tuple[list[Item], list[SizeClass]]:
+    files, plain = located(file)
+    with files.open_input_file(plain) as source:
+        return pickle.load(source)
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5,
                block_chars: int = 16_000_000) -> DataFrame:
     """``docs`` plus ``leaks``: the items each text contains, with their containment.
 
-    ``items`` has ``item_id`` and ``text``. The query set is broadcast in
-    blocks of about ``block_chars`` characters, each compared with every
-    document, so its size is bounded whatever the number of items. Null and
-    empty texts contain nothing; an existing ``leaks`` column is replaced.
+    ``items`` has ``item_id`` and ``text``. Tasks index them in blocks of about
+    ``block_chars`` characters, kept in the session's shared folder. Every
+    document is compared with all blocks, of which a worker holds one at a
+    time, so memory is bounded whatever the number of items. Null and empty
+    texts contain nothing; a text of any length is searched whole. An existing
+    ``leaks`` column is replaced.
     """
     docs = docs.drop("leaks")
     schema = T.StructType([*docs.schema.fields, T.StructField("leaks", LEAK_TYPE)])
-    context = docs.sparkSession.sparkContext
     leak_type = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
-    shared = [context.broadcast(build_index(block, width, threshold))
-              for block in _blocks(items, block_chars)]
+    blocks = _write_indexes(items, width, threshold, block_chars)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             texts = plain_words(batch["text"])
-            for block in shared:
-                for own, new in zip(found, _leaks(texts, *block.value, threshold)):
+            for block in blocks:
+                for own, new in zip(found, _leaks(texts, *_read_index(block), threshold)):
                     own.extend(new)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, leak_type)],
                                              names=[*batch.schema.names, "leaks"])

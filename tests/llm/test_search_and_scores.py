@@ -56,6 +56,14 @@ def test_leaks_match_brute_force(spark):
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_leak_at_the_end_of_a_very_long_text(spark):
+    item = "which planet has the shortest day of all those around the sun"
+    docs = spark.createDataFrame([(1, "far " * 1_000_000 + item), (2, "far" * 1_000_000)], SCHEMA)
+    items = spark.createDataFrame([(7, item), (8, "far " * 50_000)], "item_id long, text string")
+    found = decontamination.with_leaks(docs, items).select("doc_id", F.inline("leaks")).collect()
+    assert sorted(map(tuple, found)) == [(1, 7, 1.0), (1, 8, 1.0)]
+
+
 def test_leaks_in_other_typography_and_scripts(spark):
     # Made-up benchmark items, and documents that print them in another way.
     pairs = [("It doesn't matter which of the ten boxes you open first", "“It doesn’t matter — which of the "
