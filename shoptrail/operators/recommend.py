@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
-from functools import reduce
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from shoptrail.session import run_dir
 
 CLICK_WEIGHT, ORDER_WEIGHT, PAY_WEIGHT = 1.0, 3.0, 5.0
 NUMBER_GROUPS = 4096
+TASTES = 64              # groups of users who like the same products
 
 _log = logging.getLogger(__name__)
 
@@ -50,13 +52,62 @@ def _numbered(ids: DataFrame, key: str, number: str) -> DataFrame:
             .select(key, (nth * NUMBER_GROUPS + F.col("group")).cast("int").alias(number)))
 
 
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+
+
+def _best_unclicked(ratings: DataFrame, folder: str, k: int, rank: int) -> DataFrame:
+    """``user, item, place`` of the ``k`` best items that each user has not clicked.
+
+    An item's score is the share of all users who took an interest in it, plus
+    the user's own interest as a matrix factorisation (implicit ALS) sees it.
+    Users are grouped by taste, and each is scored against the best items of
+    their taste only: ten times ``k`` of them, and two more for each item that
+    the user clicked. So the work grows with users and clicks, not with users
+    times items.
+    """
+    spark = ratings.sparkSession
+    model = ALS(rank=rank, maxIter=8, regParam=0.5, alpha=1.0, implicitPrefs=True, seed=7,
+                userCol="user", itemCol="item", ratingCol="weight").fit(ratings)
+    # A score is the product of two profiles, as the share stands beside a 1.
+    total = ratings.agg(F.count_distinct("user")).first()[0]
+    shares = ratings.groupBy(F.col("item").alias("id")).agg((F.count("*") / total).alias("share"))
+    (model.itemFactors.join(shares, "id")
+     .select(F.col("id").alias("item"), F.concat(F.array("share"), "features").alias("profile"))
+     .write.parquet(f"{folder}/item-profiles"))
+    lengths = ratings.groupBy(F.col("user").alias("id")).agg(
+        (2 * F.count_if(F.col("clicks") > 0) + 10 * k).alias("length"))
+    profile = F.concat(F.array(F.lit(1.0)), "features")
+    people = (model.userFactors.join(lengths, "id")
+              .select(F.col("id").alias("user"), "length", profile.alias("profile"),
+                      array_to_vector(profile).alias("features")))
+    tastes = KMeans(k=TASTES, maxIter=5, seed=7, predictionCol="taste").fit(people)
+    tastes.transform(people).drop("features").write.parquet(f"{folder}/user-profiles")
+    items, people = (spark.read.parquet(f"{folder}/{name}-profiles") for name in ("item", "user"))
+
+    centres = F.array(*(F.array(*map(F.lit, map(float, c))) for c in tastes.clusterCenters()))
+    liked = F.transform(centres, lambda centre: _dot(centre, F.col("profile")))
+    nth = F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("liking"), "item"))
+    candidates = (items.select("item", F.col("profile").alias("item_profile"),
+                               F.posexplode(liked).alias("taste", "liking"))
+                  .withColumn("nth", nth)
+                  .join(people.groupBy("taste").agg(F.max("length").alias("longest")), "taste")
+                  .where("nth <= longest").drop("liking", "longest"))
+    best = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    return (people.join(candidates, "taste").where("nth <= length")
+            .select("user", "item", _dot(F.col("profile"), F.col("item_profile")).alias("score"))
+            .join(ratings.where("clicks > 0").select("user", "item"), ["user", "item"], "left_anti")
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+            .drop("score"))
+
+
 def product_recommendations(actions: DataFrame, users: DataFrame, products: DataFrame,
                             k: int = 10, rank: int = 16) -> DataFrame:
     """``user_id, place, product_id``: up to ``k`` products for every user, best first.
 
-    A matrix factorisation (implicit ALS) of all interest ranks the products that
-    a user has not clicked. Users who showed no interest in any product get the
-    most popular ones. Fewer than ``k`` only if a user clicked nearly everything.
+    They are learned from the interest of all users and leave out what a user
+    has clicked. Users who showed no interest in any product get the most
+    popular ones. Fewer than ``k`` only if a user clicked nearly everything.
     """
     spark = actions.sparkSession
     folder = run_dir(spark, "product-interest")
@@ -76,22 +127,10 @@ def product_recommendations(actions: DataFrame, users: DataFrame, products: Data
     if not popular:
         return idle
 
-    ratings = interest.join(people, "user_id").join(items, "product_id")
-    model = ALS(rank=rank, maxIter=8, regParam=0.05, alpha=2.0, implicitPrefs=True, seed=7,
-                userCol="user", itemCol="item", ratingCol="weight").fit(ratings)
-    # Each user's list must be longer than what the user clicked. Users are taken
-    # in classes of list length, so one busy user doesn't lengthen all lists.
-    clicked = ratings.where("clicks > 0")
-    length = F.pow(4.0, F.ceil(F.log(4.0, F.count_if(F.col("clicks") > 0) + k))).cast("int")
-    lengths = ratings.groupBy("user").agg(length.alias("length")).checkpoint()
-    lists = [model.recommendForUserSubset(lengths.where(F.col("length") == row["length"]),
-                                          row["length"])
-             for row in lengths.select("length").distinct().collect()]
-    ranked = (reduce(DataFrame.union, lists).select("user", F.inline("recommendations"))
-              .join(clicked.select("user", "item"), ["user", "item"], "left_anti"))
-    order = Window.partitionBy("user").orderBy(F.desc("rating"), "item")
-    return (ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
-            .join(people, "user").join(items, "item").select("user_id", "place", "product_id")
+    (interest.join(people, "user_id").join(items, "product_id")
+     .select("user", "item", "weight", "clicks").write.parquet(f"{folder}/ratings"))
+    ranked = _best_unclicked(spark.read.parquet(f"{folder}/ratings"), folder, k, rank)
+    return (ranked.join(people, "user").join(items, "item").select("user_id", "place", "product_id")
             .union(idle))
 
 
