@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from shoptrail.llm.tokens import encoder
 from shoptrail.session import run_dir
 
-BROADCAST_ROWS = 1_000_000  # per-task counts up to this many (about 50 MB) are broadcast
 STEP_SCHEMA = ("length long, first_rank long, end_rank long, first_sequence long, "
                "per_sequence long, at long")
 
@@ -150,20 +149,20 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 204
     spark = docs.sparkSession
     folder = run_dir(spark, "token-pieces")
     (token_pieces(docs, tokenizer, end_id, capacity)
-     .write.option("compression", "zstd").parquet(folder))
-    pieces = spark.read.parquet(folder)
+     .write.option("compression", "zstd").parquet(f"{folder}/pieces"))
+    pieces = spark.read.parquet(f"{folder}/pieces")
     counts = pieces.groupBy("length", "task").count()
     before = (Window.partitionBy("length").orderBy("task")
               .rowsBetween(Window.unboundedPreceding, -1))
-    starts = counts.select("length", "task",
-                           F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
-    starts = starts.checkpoint()
-    if starts.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        starts = F.broadcast(starts)
+    # Written, so that Spark knows its size when it chooses how to join it.
+    (counts.select("length", "task", "count",
+                   F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+     .write.parquet(f"{folder}/starts"))
+    starts = spark.read.parquet(f"{folder}/starts")
     totals = {row["length"]: row["total"] for row in
-              counts.groupBy("length").agg(F.sum("count").alias("total")).collect()}
+              starts.groupBy("length").agg(F.sum("count").alias("total")).collect()}
     steps = spark.createDataFrame(packing_steps(totals, capacity), STEP_SCHEMA)
-    ranked = (pieces.join(starts, ["length", "task"])
+    ranked = (pieces.join(starts.drop("count"), ["length", "task"])
               .withColumn("rank", F.col("earlier") + F.col("nth")))
     here = F.col("rank") - F.col("first_rank")
     return (ranked.join(F.broadcast(steps), "length")

@@ -236,3 +236,49 @@ def test_chat_keeps_maximal_conversations(spark):
                            "<|im_start|>assistant\nhello<|im_end|>\n")
     assert found[6] == (2, "<|im_start|>user\n<|im_end|>\n<|im_start|>\n<| im_end|><|im_end|>\n")
     assert chat.rendered_conversations(turns.limit(0)).count() == 0
+
+
+def test_maximal_conversations_match_brute_force(spark):
+    # Made-up chats over so few words that many begin or equal one another.
+    rng = random.Random(11)
+    chats = {c: [(rng.choice(["user", "assistant", None]), rng.choice(["a", "b", "", None]))
+                 for _ in range(rng.choice([1, 1, 2, 2, 3, 4, 40]))] for c in range(400)}
+    for c in range(400, 500):
+        whole = chats[rng.randrange(400)]
+        chats[c] = whole[:rng.randint(1, len(whole))]
+    expected = {c: len(turns) for c, turns in chats.items() if not any(
+        other[:len(turns)] == turns and (len(other) > len(turns) or d < c)
+        for d, other in chats.items() if d != c)}
+    rows = [(c, 3 * t, *said) for c, turns in chats.items() for t, said in enumerate(turns)]
+    rng.shuffle(rows)
+    made = spark.createDataFrame(rows + rows[:50], "conv_id long, turn int, role string, text string")
+    found = {r.conv_id: r for r in chat.rendered_conversations(made).collect()}
+    assert {c: r.n_turns for c, r in found.items()} == expected
+    for c, r in found.items():
+        assert r.text == "".join(f"<|im_start|>{role or ''}\n{text or ''}<|im_end|>\n"
+                                 for role, text in chats[c])
+
+
+def test_licence_rules_match_a_plain_reading(spark):
+    # Known sentences in random order between others, read one after the other.
+    rng, names = random.Random(3), [name for name in licenses.SENTENCES if name != "all-rights"]
+    texts, expected = [], []
+    for _ in range(300):
+        _, rule = rng.choice(licenses.RULES)
+        ids = [*rng.sample(names, rng.randint(0, 2)), *rule, *rng.sample(names, rng.randint(0, 2))]
+        if rng.random() < 0.3:
+            rng.shuffle(ids)
+        texts.append(" ".join(f"{licenses.SENTENCES[name]}." for name in ids))
+        found = set()
+        for licence, parts in licenses.RULES:
+            at = 0
+            while at + len(parts) <= len(ids):
+                if tuple(ids[at:at + len(parts)]) == parts:
+                    found.add(licence)
+                    ids[at:at + len(parts)] = [None]   # a sentence counts for one licence
+                at += 1
+        expected.append(sorted(found))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.with_licences(docs).orderBy("doc_id").collect()
+    wrong = [(t, r.licences, e) for t, r, e in zip(texts, rows, expected) if r.licences != e]
+    assert not wrong, wrong[:3]

@@ -56,6 +56,51 @@ def test_files_round_trip(spark, tokenizer):
         docs.limit(0), tokenizer, run_dir(spark, "files"))).count() == 0
 
 
+def test_files_query(spark, folder, tokenizer):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").orderBy("doc_id").collect()
+    expected, start = [], 0
+    for doc, ids in zip(docs, ids_of(tokenizer, [d.text for d in docs], 2)):
+        expected.append((doc.doc_id, start, len(ids), crc(ids)))
+        start += len(ids)
+    found = queries.token_id_files(spark, folder)
+    assert found.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def fewest_sequences(lengths, capacity):
+    """The best packing there is, from trying every place for every piece."""
+    best = len(lengths)
+
+    def place(rest, used):
+        nonlocal best
+        if len(used) >= best:
+            return
+        if not rest:
+            best = len(used)
+            return
+        for i in {u: i for i, u in enumerate(used) if u + rest[0] <= capacity}.values():
+            place(rest[1:], [*used[:i], used[i] + rest[0], *used[i + 1:]])
+        place(rest[1:], [*used, rest[0]])
+
+    place(sorted(lengths, reverse=True), [])
+    return best
+
+
+def test_few_pieces_are_packed_as_well_as_can_be():
+    rng, extra, cases = random.Random(5), 0, 300
+    for _ in range(cases):
+        capacity = rng.choice([6, 10, 24])
+        lengths = [rng.randint(1, capacity) for _ in range(rng.randint(1, 9))]
+        counts = {n: lengths.count(n) for n in lengths}
+        more = (len(fill(packing.packing_steps(counts, capacity))[0])
+                - fewest_sequences(lengths, capacity))
+        assert 0 <= more <= 1
+        extra += more
+        if all(3 * n > capacity for n in lengths):
+            assert more == 0   # pairs are matched as well as possible
+    assert extra <= cases * 0.03
+
+
 def fill(steps):
     """Sequences as lists of (offset, length), and how often each rank is placed."""
     sequences, placed = {}, {}
