@@ -100,11 +100,12 @@ def merge_appended(spark: SparkSession, path: str, schema: str, batch_id: int) -
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of a table that only gains rows, each once."""
+    # A turn's rows share one home, so they stay where they are: the few homes go to them.
     rows = read_table(spark, path, schema)
     home = F.floor(F.col("batch_id") / MERGE_EVERY) + MERGE_EVERY
     merged = (rows.where(F.col("write_id") >= MERGE_EVERY)
               .select(F.col("write_id").alias("home")).distinct())
     fresh = (rows.where(F.col("write_id") < MERGE_EVERY).withColumn("home", home)
-             .join(merged, "home", "left_anti").drop("home"))
+             .join(F.broadcast(merged), "home", "left_anti").drop("home"))
     return (rows.where(F.col("write_id") >= MERGE_EVERY).unionByName(fresh)
             .drop("batch_id", "write_id"))

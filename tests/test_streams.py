@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from shoptrail.operators import ads
 from shoptrail.plans import ads as ads_plans
 from shoptrail.plans import streams
@@ -14,7 +16,7 @@ from shoptrail.streaming.blacklist import process_batch
 from shoptrail.streaming.counts import start_daily_counts_job
 from shoptrail.streaming.ingest import CLICK_SCHEMA, read_ingested, read_quarantine, start_ingest_job
 from shoptrail.streaming.trend import read_trend, start_trend_job
-from tests.compare import rows_of_spark
+from tests.compare import plan_text, rows_of_spark
 from tests.test_blacklist import START, _records, _spark_records, _write_hour_files
 
 
@@ -146,3 +148,19 @@ def test_stream_jobs_read_a_topic_stored_as_a_folder_or_empty(spark):
             assert rows_of_spark(stream(spark, folder)) == rows_of_spark(batch(spark, folder))
         assert streams.ad_stream_source(spark, folder).count() == topic.count()
         assert [r.user_id for r in streams.ad_blacklist_stream(spark, folder).collect()] == ["u4"]
+
+
+def test_appended_rows_are_read_where_they_lie(spark):
+    """All rows of a first turn share one home, yet no shuffle gathers them in one task."""
+    path = os.path.join(tempfile.mkdtemp(prefix="appended-test-"), "rows")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    bt.create_table(spark, path, "n long")
+    bt.write_batch(spark.range(1000).select(F.col("id").alias("n")), path, 0)
+    saved = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        rows = bt.read_appended(spark, path, "n long")
+        assert "SortMergeJoin" not in plan_text(rows)
+        assert sorted(r.n for r in rows.collect()) == list(range(1000))
+    finally:
+        spark.conf.set(key, saved)
