@@ -29,9 +29,11 @@ def log_quality_report(actions: DataFrame, users: DataFrame, cities: DataFrame,
     """``date, check_name, row_count, failed`` for every landing day and check.
 
     Equal rows are counted first, which also finds the repeated ones; all checks
-    then run over the different rows in one pass.
+    then run over the different rows in one pass. Few rows repeat, so they are dealt
+    out before they are counted: the tasks that read the log hold none of it.
     """
-    rows = actions.groupBy(*ACTION_COLUMNS).agg(F.count("*").alias("n"))
+    rows = (actions.repartition(*ACTION_COLUMNS).groupBy(*ACTION_COLUMNS)
+            .agg(F.count("*").alias("n")))
     rows = _known(rows, users, "user_id", user_key(), "known_user")
     rows = _known(rows, cities, "city_id", F.col("city_id"), "known_city")
     rows = _known(rows, products, "product_id", F.col("click_product_id"), "known_product")

@@ -5,7 +5,7 @@ that do not depend on partitioning."""
 import pytest
 
 from shoptrail.operators import funnel
-from shoptrail.plans import actions, ads
+from shoptrail.plans import actions, ads, behaviour
 from shoptrail.sources.tables import Tables
 from tests.compare import data_dir, plan_text, rows_of_spark
 
@@ -43,6 +43,18 @@ def test_top_sessions_limit_before_shuffle(spark):
     assert "Partial" in plan
 
 
+def _held_while_reading(df):
+    """The plan's steps between the first table it names and the shuffle above it."""
+    above, scan, _ = plan_text(df).partition("FileScan")
+    assert scan and "Exchange" in above
+    return above.rpartition("Exchange")[2]
+
+
+def test_quality_report_reads_the_log_without_holding_it(spark):
+    report = behaviour.log_quality_report(spark, data_dir("sf0.001"))
+    assert "Aggregate" not in _held_while_reading(report)
+
+
 def test_session_slices_equal_one_window(spark):
     acts = Tables(spark, data_dir("odd")).actions
     plain = rows_of_spark(funnel.session_transitions(acts, slice_chars=None))
