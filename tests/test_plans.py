@@ -4,7 +4,7 @@ that do not depend on partitioning."""
 
 import pytest
 
-from shoptrail.operators import funnel
+from shoptrail.operators import funnel, paths
 from shoptrail.plans import actions, ads, behaviour
 from shoptrail.sources.tables import Tables
 from tests.compare import data_dir, plan_text, rows_of_spark
@@ -55,6 +55,11 @@ def test_quality_report_reads_the_log_without_holding_it(spark):
     assert "Aggregate" not in _held_while_reading(report)
 
 
+def test_visits_are_read_without_holding_them(spark):
+    visits = paths.session_visits(Tables(spark, data_dir("sf0.001")).actions)
+    assert "Aggregate" not in _held_while_reading(visits)
+
+
 def test_session_slices_equal_one_window(spark):
     acts = Tables(spark, data_dir("odd")).actions
     plain = rows_of_spark(funnel.session_transitions(acts, slice_chars=None))
