@@ -53,15 +53,23 @@ def ad_reach_totals(clicks: DataFrame) -> DataFrame:
 
     ``grouped_by`` names the columns of a row's grouping; the others are null.
     Places are cities within areas, areas, or all. Clicks are counted per user
-    before the groupings multiply them.
+    before the groupings multiply them, first by day and ad, then by place: a task
+    then holds a few copies of its rows at a time, not one for each grouping.
     """
     dims = ["day", "area", "city_name", "ad_id"]
     counted = clicks.groupBy(*dims, "user_id").agg(F.count("*").alias("n"))
-    groupings = [[*day, *place, *ad] for day in (["day"], []) for place in PLACES
+    in_cities = [[*day, "area", "city_name", *ad, "user_id"] for day in (["day"], [])
                  for ad in (["ad_id"], [])]
-    named = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in dims))
-    return (counted.groupingSets([[F.col(c) for c in columns] for columns in groupings],
-                                 *map(F.col, dims))
+    counted = (counted.groupingSets([[F.col(c) for c in columns] for columns in in_cities],
+                                    *map(F.col, [*dims, "user_id"]))
+               .agg(F.grouping("day").alias("all_days"), F.grouping("ad_id").alias("all_ads"),
+                    F.sum("n").alias("n")))
+    kept = ["all_days", "all_ads", "day", "ad_id"]
+    named = F.concat_ws(",", F.when(F.col("all_days") == 0, F.lit("day")),
+                        *(F.when(F.grouping(c) == 0, F.lit(c)) for c in PLACES[0]),
+                        F.when(F.col("all_ads") == 0, F.lit("ad_id")))
+    return (counted.groupingSets([[F.col(c) for c in [*kept, *place]] for place in PLACES],
+                                 *map(F.col, [*kept, *PLACES[0]]))
             .agg(named.alias("grouped_by"), F.sum("n").alias("clicks"),
                  F.count_distinct("user_id").alias("users"))
             .select("grouped_by", *dims, "clicks", "users"))

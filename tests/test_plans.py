@@ -60,6 +60,12 @@ def test_visits_are_read_without_holding_them(spark):
     assert "Aggregate" not in _held_while_reading(visits)
 
 
+def test_reach_totals_multiply_rows_in_steps(spark):
+    plan = plan_text(ads.ad_reach_totals(spark, data_dir("sf0.001")))
+    copies = [line.count("], [") for line in plan.splitlines() if "Expand [" in line]
+    assert copies and max(copies) <= 4
+
+
 def test_session_slices_equal_one_window(spark):
     acts = Tables(spark, data_dir("odd")).actions
     plain = rows_of_spark(funnel.session_transitions(acts, slice_chars=None))
