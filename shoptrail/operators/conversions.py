@@ -1,58 +1,46 @@
 """Which payments follow a click on an ad, and which ad was clicked last before them.
 
-A click covers the payments of its user from its own time until a later click
-takes over or the time allowed has passed. The spans of one user's clicks never
-overlap, so the payments in them are a difference of running totals at their
-ends: clicks and payments are never paired. Users are worked through in slices of
-a day, so that a busy one is spread over tasks.
+Users are worked through in slices as long as the time in which a payment may follow
+a click, so that a busy one is spread over tasks. A click then covers all that follows
+in its own slice, and a first part of the next one, where it leaves an event at the last
+ms that it covers. So one pass over the events of a slice, in order of time, finds its
+payments for every ad: clicks and payments are never paired.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import ACTION_PAY, action_type
-from shoptrail.functions.time import MS_PER_DAY, wall_clock
+from shoptrail.functions.time import wall_clock
 
 CONVERSION_MS = 72 * 3_600_000
+# Kinds of events, in their order within one ms.
+CLICK, PAYMENT, LAST_COVERED = 0, 1, 2
+COUNTS = ["clicks", "payments", "last_click_payments"]
 
 
-def _in_slices(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("slice", F.col("at") - F.pmod("at", F.lit(MS_PER_DAY)))
-
-
-def covered_spans(clicks: DataFrame, keys: Sequence[str], allowed_ms: int) -> DataFrame:
-    """``clicks`` (``at``, in ms) with ``until``: the last ms that a click covers.
-
-    Clicks with the same ``keys`` take over from one another.
-    """
-    rows = _in_slices(clicks)
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("at")
-    of_key = Window.partitionBy(*keys).orderBy("slice")
-    slices = (rows.groupBy(*keys, "slice").agg(F.min("at").alias("first"))
-              .select(*keys, "slice", F.lead("first").over(of_key).alias("next_slice")))
-    following = F.coalesce(F.lead("at").over(in_slice), F.col("next_slice"))
-    return (rows.join(slices, [*keys, "slice"])
-            .withColumn("until", F.least(following - 1, F.col("at") + allowed_ms))
-            .drop("slice", "next_slice"))
+def _click_events(clicks: DataFrame, allowed_ms: int, length: int) -> DataFrame:
+    """Each click, and in the next slice the last ms that it covers."""
+    start = F.col("at") - F.pmod("at", F.lit(length))
+    events = F.inline(F.array(
+        F.struct(start.alias("slice"), F.col("at"), F.lit(CLICK).alias("kind")),
+        F.struct((start + length).alias("slice"), (F.col("at") + allowed_ms).alias("at"),
+                 F.lit(LAST_COVERED).alias("kind"))))
+    return (clicks.where("click_time IS NOT NULL")
+            .select("user_id", "ad_id", F.unix_millis("click_time").alias("at"))
+            .select("user_id", "ad_id", events))
 
 
-def running_payments(payments: DataFrame, points: DataFrame) -> DataFrame:
-    """``points`` (``user_id``, ``at``) with ``paid``: the user's payments up to then."""
-    both = _in_slices(payments.unionByName(points, allowMissingColumns=True))
-    in_slice = (Window.partitionBy("user_id", "slice").orderBy("at")
-                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = (Window.partitionBy("user_id").orderBy("slice")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    slices = (both.groupBy("user_id", "slice").agg(F.sum("payments").alias("paid_in_slice"))
-              .select("user_id", "slice", F.sum("paid_in_slice").over(earlier).alias("before")))
-    paid = (F.coalesce(F.sum("payments").over(in_slice), F.lit(0))
-            + F.coalesce("before", F.lit(0)))
-    return both.join(slices, ["user_id", "slice"]).withColumn("paid", paid).where(
-        "payments IS NULL")
+def _payment_events(actions: DataFrame, length: int) -> DataFrame:
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    paid_at = F.timestamp_diff("MILLISECOND", epoch, wall_clock("action_time"))
+    return (actions.where(action_type() == ACTION_PAY).select("user_id", paid_at.alias("at"))
+            .where("user_id IS NOT NULL AND at IS NOT NULL")
+            .select("user_id", F.lit(None).cast("string").alias("ad_id"),
+                    (F.col("at") - F.pmod("at", F.lit(length))).alias("slice"), "at",
+                    F.lit(PAYMENT).alias("kind")))
 
 
 def ad_conversions(clicks: DataFrame, actions: DataFrame,
@@ -64,37 +52,37 @@ def ad_conversions(clicks: DataFrame, actions: DataFrame,
     click on any ad is on this one (of several at that time, the first in text
     order). Clicks without a time count nowhere; repeated rows count each time.
     """
-    ms = F.unix_millis("click_time").alias("at")
-    clicked = (clicks.where("click_time IS NOT NULL").groupBy("ad_id", "user_id", ms)
-               .agg(F.count("*").alias("clicks")))
-    totals = (clicked.groupBy("ad_id", "user_id").agg(F.sum("clicks").alias("clicks"))
-              .groupBy("ad_id").agg(F.sum("clicks").alias("clicks"), F.count("*").alias("users")))
-
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    paid_at = F.timestamp_diff("MILLISECOND", epoch, wall_clock("action_time"))
-    payments = (actions.where(action_type() == ACTION_PAY).select("user_id", paid_at.alias("at"))
-                .where("user_id IS NOT NULL AND at IS NOT NULL")
-                .groupBy("user_id", "at").agg(F.count("*").alias("payments")))
-
-    clicked = clicked.join(payments.select("user_id"), "user_id", "left_semi")
-    of_ad = covered_spans(clicked.select("user_id", "ad_id", "at"), ["user_id", "ad_id"],
-                          allowed_ms).select("*", F.lit(1).alias("any"), F.lit(0).alias("last"))
-    latest = clicked.groupBy("user_id", "at").agg(F.min("ad_id").alias("ad_id"))
-    of_user = (covered_spans(latest, ["user_id"], allowed_ms)
-               .select("*", F.lit(0).alias("any"), F.lit(1).alias("last")))
-    # A span adds the total at its end and takes off the total just before it. Where
-    # one click on an ad takes over from another, the two cancel out.
-    ends = F.inline(F.array(
-        F.struct(F.col("until").alias("at"), F.col("any"), F.col("last")),
-        F.struct((F.col("at") - 1).alias("at"), (-F.col("any")).alias("any"),
-                 (-F.col("last")).alias("last"))))
-    points = (of_ad.unionByName(of_user).select("user_id", "ad_id", ends)
-              .groupBy("user_id", "ad_id", "at")
-              .agg(F.sum("any").alias("any"), F.sum("last").alias("last"))
-              .where("any <> 0 OR last <> 0"))
-    followed = (running_payments(payments, points).groupBy("ad_id")
-                .agg(F.sum(F.col("any") * F.col("paid")).alias("payments"),
-                     F.sum(F.col("last") * F.col("paid")).alias("last_click_payments")))
-    return totals.join(followed, "ad_id", "left").select(
-        "ad_id", "clicks", "users", F.coalesce("payments", F.lit(0)).alias("payments"),
-        F.coalesce("last_click_payments", F.lit(0)).alias("last_click_payments"))
+    length = max(allowed_ms, 1)
+    events = _click_events(clicks, allowed_ms, length).unionByName(_payment_events(actions, length))
+    # Given a number, Spark does not merge shares by their size in the shuffle, where events
+    # take far less room than in the memory of the task that sorts them.
+    shares = int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    events = events.repartition(shares, "user_id", "slice")
+    is_click, is_payment, is_last = (F.col("kind") == k for k in (CLICK, PAYMENT, LAST_COVERED))
+    in_order = Window.partitionBy("user_id", "slice").orderBy("at", "kind", F.desc("ad_id"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    events = events.select(
+        "user_id", "slice", "ad_id", "at", "kind",
+        F.count(F.when(is_payment, 1)).over(so_far).alias("paid"),
+        F.count(F.when(is_payment, 1)).over(whole).alias("paid_in_all"),
+        F.last(F.when(is_click, F.col("ad_id")), ignorenulls=True).over(so_far).alias("latest"),
+        F.last(F.when(is_last, F.struct("at", "ad_id")), ignorenulls=True).over(whole)
+        .alias("earlier"))
+    # A payment goes to the latest click of its slice, else to that of the slice before.
+    still_covers = F.col("earlier.at") >= F.col("at")
+    credited = F.coalesce("latest", F.when(still_covers, F.col("earlier.ad_id")))
+    events = (events.where(is_click | (F.col("paid_in_all") > 0))
+              .withColumn("ad_id", F.when(is_payment, credited).otherwise(F.col("ad_id")))
+              .where(~is_payment | F.col("ad_id").isNotNull()))
+
+    before_first = F.coalesce(F.min(F.when(is_click, F.col("paid"))), F.max("paid_in_all"))
+    covered_before = F.coalesce(F.max(F.when(is_last, F.col("paid"))), F.lit(0))
+    return (events.groupBy("user_id", "slice", "ad_id")
+            .agg(F.count(F.when(is_click, 1)).alias("clicks"),
+                 (F.max("paid_in_all") - before_first + F.least(covered_before, before_first))
+                 .alias("payments"),
+                 F.count(F.when(is_payment, 1)).alias("last_click_payments"))
+            .groupBy("user_id", "ad_id").agg(*(F.sum(c).alias(c) for c in COUNTS))
+            .groupBy("ad_id").agg(F.sum("clicks").alias("clicks"), F.count("*").alias("users"),
+                                  *(F.sum(c).alias(c) for c in COUNTS[1:])))

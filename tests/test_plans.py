@@ -2,6 +2,8 @@
 column pruning at the scan, per-group limits before the shuffle, and results
 that do not depend on partitioning."""
 
+import re
+
 import pytest
 
 from shoptrail.operators import funnel, paths
@@ -66,6 +68,13 @@ def test_reach_totals_multiply_rows_in_steps(spark):
     assert copies and max(copies) <= 4
 
 
+def test_conversions_hold_no_clicks_while_reading_and_spread_a_busy_user(spark):
+    report = ads.ad_conversions(spark, data_dir("sf0.001"))
+    assert "Aggregate" not in _held_while_reading(report)
+    assert "hashpartitioning(user_id" in plan_text(report)
+    assert not re.search(r"hashpartitioning\(user_id#\d+, \d+\)", plan_text(report))
+
+
 def test_session_slices_equal_one_window(spark):
     acts = Tables(spark, data_dir("odd")).actions
     plain = rows_of_spark(funnel.session_transitions(acts, slice_chars=None))
