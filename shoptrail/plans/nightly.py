@@ -26,6 +26,7 @@ ACTIONS, QUARANTINE = "user_visit_action", "user_visit_action_quarantine"
 DAY_TOTALS, WEEKLY = "daily_category_counts", "weekly_top_categories"
 NO_DAY = "none"  # stands for the rows whose date is none
 DAYS = 7
+MAX_SHARES = 64  # of a landing day, as files that tasks load side by side
 COUNTS = ["click_count", "order_count", "pay_count"]
 _COUNT_FIELDS = ", ".join(f"{name} long" for name in COUNTS)
 TOTALS_SCHEMA = f"category_id string, {_COUNT_FIELDS}, date date"
@@ -49,6 +50,20 @@ def landing_day() -> Column:
     return F.when(is_day, F.col("date")).otherwise(NO_DAY)
 
 
+def deal_out(actions: DataFrame, folder: str) -> DataFrame:
+    """Write raw ``actions`` to ``folder`` by landing day (``landed``) and read them back.
+
+    The rows of a day are spread over up to :data:`MAX_SHARES` files, fewer in a small
+    log, so that many tasks can load one day.
+    """
+    share = F.pmod(F.xxhash64("session_id", "action_time"), F.lit(MAX_SHARES))
+    (actions.withColumns({"landed": landing_day(), "share": share})
+     .hint("rebalance", "landed", "share").drop("share")
+     .write.partitionBy("landed").parquet(folder))
+    schema = RAW_ACTION_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
+    return actions.sparkSession.read.schema(f"{schema}, landed string").parquet(folder)
+
+
 def load_day(landed: DataFrame, day: str, database: str) -> None:
     """Store the raw actions that landed on ``day``, replacing an earlier load.
 
@@ -113,11 +128,7 @@ def nightly_reports(spark: SparkSession, folder: str, params: ReportParams = MAR
     """
     table_overwrite(spark, folder, database)
     create_tables(spark, database)
-    landed = run_dir(spark, "landed-actions")
-    (Tables.of(spark, folder).actions.withColumn("landed", landing_day()).hint("rebalance", "landed")
-     .write.partitionBy("landed").parquet(landed))
-    schema = RAW_ACTION_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
-    actions = spark.read.schema(f"{schema}, landed string").parquet(landed)
+    actions = deal_out(Tables.of(spark, folder).actions, run_dir(spark, "landed-actions"))
     days = [row["landed"] for row in actions.select("landed").distinct()
             .orderBy(F.try_to_date("landed", DATE_FORMAT)).collect()]
     for day in days:

@@ -190,3 +190,18 @@ def test_a_day_loaded_again_renews_the_reports_it_is_part_of(spark):
     assert clicks() == dict(zip(days, (1, 2, 3, 3)))
     nightly.reload_day(landed.union(landed), days[0], "renewed_test")
     assert clicks() == dict(zip(days, (2, 3, 4, 3)))
+
+
+def test_one_landing_day_is_spread_over_files(spark):
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    log = _raw_actions(spark, [("2026-03-05", "2026-03-05 10:00:00", str(n), 1)
+                               for n in range(5000)]).coalesce(1)
+    spark.conf.set(merge, "false")  # a log as small as this one would get one file
+    try:
+        landed = nightly.deal_out(log, run_dir(spark, "landed-test"))
+    finally:
+        spark.conf.set(merge, before)
+    assert landed.select(F.input_file_name()).distinct().count() > 1
+    assert {r.landed for r in landed.select("landed").distinct().collect()} == {"2026-03-05"}
+    assert sorted(int(r.session_id) for r in landed.collect()) == list(range(5000))
